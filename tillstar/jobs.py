@@ -65,32 +65,53 @@ def _reasons(*pairs: tuple[str, str]) -> str:
     return f"NULLIF(concat_ws(' | ', {parts}), '')"
 
 
+def _validated(feed: str) -> str:
+    """A feed with parsed values (``p_<col>``) and its value-rule reasons (``rule_reason``)."""
+    table = f"feed_{feed}"
+    if feed == "products":
+        parsed = f"{_num('unit_cost', 12)} AS p_unit_cost, {_num('list_price', 12)} AS p_list_price"
+        reasons = _reasons(("p_unit_cost IS NULL OR p_unit_cost < 0", "Costo<0/Nulo"),
+                           ("p_list_price IS NULL OR p_list_price < 0", "Precio<0/Nulo"))
+    elif feed == "stores":
+        parsed = f"{_num('surface_m2', 10)} AS p_surface_m2"
+        reasons = _reasons(("p_surface_m2 IS NULL OR p_surface_m2 <= 0", "Superficie<=0/Nula"))
+    elif feed == "orders":
+        parsed = f"{_num('net_amount', 12)} AS p_net_amount"
+        reasons = _reasons(("p_net_amount IS NULL OR p_net_amount < 0", "Monto Neto<0/Nulo"))
+    elif feed == "order_details":
+        parsed = (f"{_num('quantity', 10)} AS p_quantity, {_num('unit_price', 12)} AS p_unit_price, "
+                  f"{_num('discount_pct', 5)} AS p_discount_pct, {_num('gross_amount', 12)} AS p_gross_amount, "
+                  f"{_num('discount_amount', 12)} AS p_discount_amount, {_num('net_amount', 12)} AS p_net_amount")
+        reasons = _reasons(("p_quantity IS NULL OR p_quantity <= 0", "Cantidad<=0"),
+                           ("p_unit_price IS NULL OR p_unit_price < 0", "Precio<0"),
+                           ("p_discount_pct IS NULL OR p_discount_pct < 0", "Descuento<0"),
+                           ("p_net_amount IS NULL OR p_net_amount < 0", "Neto<0"))
+    else:
+        return f"(SELECT *, CAST(NULL AS VARCHAR) AS rule_reason FROM {table})"
+    return f"(SELECT *, {reasons} AS rule_reason FROM (SELECT *, {parsed} FROM {table}))"
+
+
 VALIDATE_PRODUCTS_SQL = f"""
-SELECT product_id, batch_id, uc AS unit_cost, lp AS list_price, r IS NULL AS is_valid, r AS error_reason
-FROM (SELECT *, {_reasons(('uc IS NULL OR uc < 0', 'Costo<0/Nulo'), ('lp IS NULL OR lp < 0', 'Precio<0/Nulo'))} AS r
-      FROM (SELECT *, {_num('unit_cost', 12)} AS uc, {_num('list_price', 12)} AS lp FROM feed_products))
+SELECT product_id, batch_id, p_unit_cost AS unit_cost, p_list_price AS list_price,
+       rule_reason IS NULL AS is_valid, rule_reason AS error_reason
+FROM {_validated('products')}
 """
 
 VALIDATE_STORES_SQL = f"""
-SELECT store_id, batch_id, s AS surface_m2, r IS NULL AS is_valid, r AS error_reason
-FROM (SELECT *, {_reasons(('s IS NULL OR s <= 0', 'Superficie<=0/Nula'))} AS r
-      FROM (SELECT *, {_num('surface_m2', 10)} AS s FROM feed_stores))
+SELECT store_id, batch_id, p_surface_m2 AS surface_m2, rule_reason IS NULL AS is_valid, rule_reason AS error_reason
+FROM {_validated('stores')}
 """
 
 VALIDATE_ORDERS_SQL = f"""
-SELECT order_id, batch_id, n AS net_amount, r IS NULL AS is_valid, r AS error_reason
-FROM (SELECT *, {_reasons(('n IS NULL OR n < 0', 'Monto Neto<0/Nulo'))} AS r
-      FROM (SELECT *, {_num('net_amount', 12)} AS n FROM feed_orders))
+SELECT order_id, batch_id, p_net_amount AS net_amount, rule_reason IS NULL AS is_valid, rule_reason AS error_reason
+FROM {_validated('orders')}
 """
 
 VALIDATE_ORDER_LINES_SQL = f"""
-SELECT order_detail_id, order_id, batch_id, q AS quantity, up AS unit_price, dp AS discount_pct,
-       n AS net_amount, r IS NULL AS is_valid, r AS error_reason
-FROM (SELECT *, {_reasons(('q IS NULL OR q <= 0', 'Cantidad<=0'), ('up IS NULL OR up < 0', 'Precio<0'),
-                          ('dp IS NULL OR dp < 0', 'Descuento<0'), ('n IS NULL OR n < 0', 'Neto<0'))} AS r
-      FROM (SELECT *, {_num('quantity', 10)} AS q, {_num('unit_price', 12)} AS up,
-                   {_num('discount_pct', 5)} AS dp, {_num('net_amount', 12)} AS n
-            FROM feed_order_details))
+SELECT order_detail_id, order_id, batch_id, p_quantity AS quantity, p_unit_price AS unit_price,
+       p_discount_pct AS discount_pct, p_net_amount AS net_amount,
+       rule_reason IS NULL AS is_valid, rule_reason AS error_reason
+FROM {_validated('order_details')}
 """
 
 
@@ -109,3 +130,408 @@ SELECT 'customers', customer_id, batch_id, 'registration_date', registration_dat
 UNION ALL
 SELECT 'orders', order_id, batch_id, 'order_date', order_date FROM feed_orders WHERE {_bad('order_date')}
 """
+
+
+# ---- quarantine ---------------------------------------------------------------------
+
+def quarantine_records(spark: SparkSession, root: str) -> DataFrame:
+    """Every rejected row of every delivery: table, all reasons, raw JSON row, time."""
+    return clean_layer(spark, root).quarantine()
+
+
+def rejection_summary_by_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected rows per (batch, table, reason) with their share of the table's rows."""
+    layer = clean_layer(spark, root)
+    rows_in = None
+    for feed in ["products", "stores", "customers", "orders", "order_details"]:
+        part = (layer.feeds[feed].groupBy("batch_id")
+                .agg(F.lit(feed).alias("table_name"), F.count(F.lit(1)).alias("rows_in")))
+        rows_in = part if rows_in is None else rows_in.unionByName(part)
+    return quality.rejection_summary(layer.quarantine(), rows_in)
+
+
+def _run_ts(col: str = "batch_id") -> str:
+    return f"CAST(DATE '2024-01-02' + CAST(7 * ({col} - 1) AS INTEGER) AS TIMESTAMP)"
+
+
+def _json(cols: list[str]) -> str:
+    return "to_json(struct_pack(" + ", ".join(f"{c} := {c}" for c in cols) + "))"
+
+
+_DATE_REASON = {
+    "stores": _bad("opening_date"),
+    "customers": f"({_bad('birth_date')} OR {_bad('registration_date')})",
+    "orders": _bad("order_date"),
+}
+
+_DATE_CHECKED = {"stores", "customers", "orders"}
+
+
+def _assessed(feed: str) -> str:
+    """A feed with parsed values and ``error_reason``: value rules, then 'Fecha inválida'."""
+    if feed in _DATE_CHECKED:
+        reason = (f"NULLIF(concat_ws(' | ', rule_reason, "
+                  f"CASE WHEN {_DATE_REASON[feed]} THEN 'Fecha inválida' END), '')")
+    else:
+        reason = "rule_reason"
+    return f"(SELECT *, {reason} AS error_reason FROM {_validated(feed)})"
+
+
+def _quarantine_sql() -> str:
+    from .schemas import feed_columns
+    parts = []
+    for feed in ["products", "stores", "customers", "orders", "order_details"]:
+        parts.append(f"SELECT '{feed}' AS table_name, batch_id, error_reason, "
+                     f"{_json(feed_columns(feed))} AS raw_data, {_run_ts()} AS rejection_time "
+                     f"FROM {_assessed(feed)} WHERE error_reason IS NOT NULL")
+    return "\nUNION ALL\n".join(parts)
+
+
+QUARANTINE_RECORDS_SQL = _quarantine_sql()
+
+REJECTION_SUMMARY_BY_BATCH_SQL = f"""
+WITH q AS ({QUARANTINE_RECORDS_SQL}),
+ins AS (
+  SELECT batch_id, 'products' AS table_name, count(*) AS rows_in FROM feed_products GROUP BY 1
+  UNION ALL SELECT batch_id, 'stores', count(*) FROM feed_stores GROUP BY 1
+  UNION ALL SELECT batch_id, 'customers', count(*) FROM feed_customers GROUP BY 1
+  UNION ALL SELECT batch_id, 'orders', count(*) FROM feed_orders GROUP BY 1
+  UNION ALL SELECT batch_id, 'order_details', count(*) FROM feed_order_details GROUP BY 1)
+SELECT q.batch_id, q.table_name, q.error_reason, count(*) AS rejected, any_value(ins.rows_in) AS rows_in,
+       count(*) / any_value(ins.rows_in) AS share
+FROM q JOIN ins USING (batch_id, table_name)
+GROUP BY 1, 2, 3
+"""
+
+
+# ---- conforming ---------------------------------------------------------------------
+
+def category_enrich(spark: SparkSession, root: str) -> DataFrame:
+    """Each product row's category name, filled from the same delivery's category feed."""
+    return clean_layer(spark, root).products_enriched.select(
+        "product_id", "batch_id", "category_id", "category_name")
+
+
+CATEGORY_ENRICH_SQL = """
+SELECT p.product_id, p.batch_id, p.category_id,
+       CASE WHEN p.category_name IS NOT NULL AND trim(p.category_name, ' ') <> '' THEN p.category_name
+            ELSE coalesce(c.name, 'Sin Categoría') END AS category_name
+FROM feed_products p
+LEFT JOIN (SELECT batch_id, category_id, min(category_name) AS name FROM feed_categories GROUP BY 1, 2) c
+  USING (batch_id, category_id)
+"""
+
+
+def gender_resolution(spark: SparkSession, root: str) -> DataFrame:
+    """Gender label per customer row: name dictionary first, then the delivered code."""
+    from .operators import conform
+    return conform.gender_resolution(read_feed(spark, root, "customers")).select(
+        "customer_id", "batch_id", "customer_name", F.col("gender").alias("gender_code"),
+        F.col("gender_label").alias("gender"))
+
+
+def _dictionary_values() -> str:
+    from .functions.names import name_dictionary
+    return ", ".join(f"({r}, '{k}', '{lbl}')" for r, k, lbl in name_dictionary())
+
+
+_GENDER_EXPR = """coalesce(
+  (SELECT arg_max(d.label, d.rank) FROM name_dictionary d WHERE contains(lower(c.customer_name), d.key)),
+  CASE WHEN c.gender = 'F' THEN 'Femenino' WHEN c.gender = 'M' THEN 'Masculino' END, 'No Informado')"""
+
+GENDER_RESOLUTION_SQL = f"""
+WITH name_dictionary(rank, key, label) AS (VALUES {_dictionary_values()})
+SELECT c.customer_id, c.batch_id, c.customer_name, c.gender AS gender_code, {_GENDER_EXPR} AS gender
+FROM feed_customers c
+"""
+
+# Customers without a bad date, duplicate groups, their survivors and the accumulated map.
+_CUSTOMER_CTES = f"""
+cust_ok AS (SELECT * FROM feed_customers WHERE NOT {_DATE_REASON['customers']}),
+grp AS (
+  SELECT batch_id, customer_name, city, province,
+         arg_min(customer_id, ({_date('birth_date')} IS NULL, {_date('birth_date')}, customer_id)) AS survivor_id,
+         count(DISTINCT customer_id) AS ids
+  FROM cust_ok WHERE customer_name IS NOT NULL AND city IS NOT NULL AND province IS NOT NULL
+  GROUP BY 1, 2, 3, 4),
+smap AS (
+  SELECT DISTINCT c.batch_id, c.customer_name, c.city, c.province, c.customer_id, g.survivor_id
+  FROM cust_ok c JOIN grp g USING (batch_id, customer_name, city, province)),
+map_entries AS (SELECT customer_id, batch_id, min(survivor_id) AS survivor_id FROM smap GROUP BY 1, 2),
+kept AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT c.*, row_number() OVER (
+      PARTITION BY c.batch_id, c.customer_name, c.city, c.province
+      ORDER BY c.landed_at DESC, c.customer_id DESC NULLS LAST, c.customer_code DESC NULLS LAST,
+               c.customer_name DESC NULLS LAST, c.gender DESC NULLS LAST, c.birth_date DESC NULLS LAST,
+               c.city DESC NULLS LAST, c.province DESC NULLS LAST, c.region DESC NULLS LAST,
+               c.customer_type DESC NULLS LAST, c.registration_date DESC NULLS LAST) AS rn
+    FROM cust_ok c JOIN grp g USING (batch_id, customer_name, city, province)
+    WHERE c.customer_id = g.survivor_id)
+  WHERE rn = 1
+  UNION ALL
+  SELECT * FROM cust_ok WHERE customer_name IS NULL OR city IS NULL OR province IS NULL),
+remapped AS (
+  SELECT o.*, coalesce((SELECT arg_max(m.survivor_id, m.batch_id) FROM map_entries m
+                        WHERE m.customer_id = o.customer_id AND m.batch_id <= o.batch_id),
+                       o.customer_id) AS mapped_customer_id
+  FROM {_assessed('orders')} o),
+purchases AS (
+  SELECT batch_id, mapped_customer_id AS customer_id, min({_date('order_date')}) AS first_purchase
+  FROM remapped WHERE mapped_customer_id IS NOT NULL AND {_date('order_date')} IS NOT NULL
+  GROUP BY 1, 2),
+repaired AS (
+  SELECT k.*, {_date('k.registration_date')} AS reg, p.first_purchase,
+         CASE WHEN p.first_purchase < {_date('k.registration_date')} THEN p.first_purchase
+              ELSE {_date('k.registration_date')} END AS repaired_registration
+  FROM kept k LEFT JOIN purchases p USING (batch_id, customer_id))
+"""
+
+
+def customer_survivor_map(spark: SparkSession, root: str) -> DataFrame:
+    """Per delivery, every id of a (name, city, province) group mapped to its oldest member."""
+    return clean_layer(spark, root).survivor_map
+
+
+CUSTOMER_SURVIVOR_MAP_SQL = f"WITH {_CUSTOMER_CTES} SELECT * FROM smap"
+
+
+def customer_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """One row per duplicate group, the survivor's, per delivery."""
+    return clean_layer(spark, root).customers_kept.select(
+        "batch_id", "customer_id", "customer_name", "city", "province")
+
+
+CUSTOMER_DEDUP_SQL = f"WITH {_CUSTOMER_CTES} SELECT batch_id, customer_id, customer_name, city, province FROM kept"
+
+
+def order_customer_remap(spark: SparkSession, root: str) -> DataFrame:
+    """Each order pointed at its customer's survivor under the accumulated map."""
+    return clean_layer(spark, root).orders_remapped.select(
+        "order_id", "batch_id", "customer_id", "mapped_customer_id")
+
+
+ORDER_CUSTOMER_REMAP_SQL = f"WITH {_CUSTOMER_CTES} SELECT order_id, batch_id, customer_id, mapped_customer_id FROM remapped"
+
+
+def first_purchase(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's earliest order date per delivery, rejected amounts included."""
+    return clean_layer(spark, root).first_purchases
+
+
+FIRST_PURCHASE_SQL = f"WITH {_CUSTOMER_CTES} SELECT * FROM purchases"
+
+
+def registration_date_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Registration moved back to the first purchase when the customer bought earlier."""
+    return clean_layer(spark, root).customers_repaired.select(
+        "batch_id", "customer_id", F.col("registration").alias("registration_date"),
+        "first_purchase", F.col("repaired_registration").alias("repaired_registration_date"))
+
+
+REGISTRATION_DATE_REPAIR_SQL = f"""WITH {_CUSTOMER_CTES}
+SELECT batch_id, customer_id, reg AS registration_date, first_purchase, repaired_registration AS repaired_registration_date
+FROM repaired"""
+
+_UNIT_CTES = f"""
+unit_entries AS (
+  SELECT product_id, batch_id, bool_or(contains(lower(unit), 'kg')) AS by_weight,
+         bool_or(unit IS NOT NULL) AS has_unit
+  FROM feed_products GROUP BY 1, 2),
+rounded AS (
+  SELECT l.*, u.by_weight, u.has_unit,
+         CASE WHEN u.by_weight IS NULL OR u.by_weight OR NOT u.has_unit THEN l.p_quantity
+              ELSE CAST(greatest(ceil(l.p_quantity), 1) AS DECIMAL(10,2)) END AS rounded_quantity
+  FROM {_validated('order_details')} l
+  LEFT JOIN LATERAL (SELECT * FROM unit_entries e WHERE e.product_id = l.product_id AND e.batch_id <= l.batch_id
+                     ORDER BY e.batch_id DESC LIMIT 1) u ON TRUE
+  WHERE l.rule_reason IS NULL)
+"""
+
+
+def quantity_unit_rounding(spark: SparkSession, root: str) -> DataFrame:
+    """Valid lines with quantities rounded up to whole units unless sold by weight."""
+    return clean_layer(spark, root).lines_rounded.select(
+        "order_detail_id", "batch_id", "product_id", F.col("p_quantity").alias("quantity"),
+        "rounded_quantity")
+
+
+QUANTITY_UNIT_ROUNDING_SQL = f"""
+WITH {_UNIT_CTES}
+SELECT order_detail_id, batch_id, product_id, p_quantity AS quantity, rounded_quantity FROM rounded
+"""
+
+
+# ---- clean tables -------------------------------------------------------------------
+
+def _public(df: DataFrame) -> DataFrame:
+    return df.drop("_delivered", "region") if "_delivered" in df.columns else df
+
+
+def clean_products(spark: SparkSession, root: str) -> DataFrame:
+    """Valid product rows per delivery with typed money, filled category and 1/0 flag."""
+    return _public(clean_layer(spark, root).clean_products)
+
+
+def clean_stores(spark: SparkSession, root: str) -> DataFrame:
+    """Valid store rows per delivery: surface and opening date typed."""
+    return _public(clean_layer(spark, root).clean_stores)
+
+
+def clean_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Customers per delivery: bad dates out, duplicates merged, gender and registration fixed."""
+    return clean_layer(spark, root).clean_customers.drop("_delivered")
+
+
+def clean_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Valid order headers per delivery, customer pointed at its survivor."""
+    return clean_layer(spark, root).clean_orders
+
+
+def clean_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Valid order lines per delivery, typed, quantities rounded by unit."""
+    return clean_layer(spark, root).clean_order_lines
+
+
+def clean_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Row accounting of the cleaning of every delivery: in = clean + rejected + merged."""
+    return clean_layer(spark, root).summary()
+
+
+CLEAN_PRODUCTS_SQL = f"""
+SELECT p.product_id, p.batch_id, p.sku, p.product_name, p.category_id,
+       CASE WHEN p.category_name IS NOT NULL AND trim(p.category_name, ' ') <> '' THEN p.category_name
+            ELSE coalesce(c.name, 'Sin Categoría') END AS category_name,
+       p.brand, p.supplier_id, p.unit, p.p_unit_cost AS unit_cost, p.p_list_price AS list_price,
+       CASE WHEN p.active_flag = 'Y' THEN 1 ELSE 0 END AS active_flag, {_run_ts('p.batch_id')} AS loaded_at
+FROM {_validated('products')} p
+LEFT JOIN (SELECT batch_id, category_id, min(category_name) AS name FROM feed_categories GROUP BY 1, 2) c
+  USING (batch_id, category_id)
+WHERE p.rule_reason IS NULL
+"""
+
+CLEAN_STORES_SQL = f"""
+SELECT store_id, batch_id, city, province, p_surface_m2 AS surface_m2, {_date('opening_date')} AS opening_date,
+       {_run_ts()} AS loaded_at
+FROM {_assessed('stores')} WHERE error_reason IS NULL
+"""
+
+CLEAN_CUSTOMERS_SQL = f"""
+WITH name_dictionary(rank, key, label) AS (VALUES {_dictionary_values()}), {_CUSTOMER_CTES}
+SELECT c.customer_id, c.batch_id, c.customer_code, c.customer_name, c.gender AS gender_code,
+       {_GENDER_EXPR} AS gender, {_date('c.birth_date')} AS birth_date, c.city, c.province, c.region,
+       c.customer_type, c.repaired_registration AS registration_date, {_run_ts('c.batch_id')} AS loaded_at
+FROM repaired c
+"""
+
+CLEAN_ORDERS_SQL = f"""
+WITH {_CUSTOMER_CTES}
+SELECT order_id, batch_id, {_date('order_date')} AS order_date, store_id, mapped_customer_id AS customer_id,
+       p_net_amount AS net_amount, {_run_ts()} AS loaded_at
+FROM remapped WHERE error_reason IS NULL
+"""
+
+CLEAN_ORDER_LINES_SQL = f"""
+WITH {_UNIT_CTES}
+SELECT order_detail_id, batch_id, order_id, product_id, rounded_quantity AS quantity, p_unit_price AS unit_price,
+       p_discount_pct AS discount_pct, p_gross_amount AS gross_amount, p_discount_amount AS discount_amount,
+       p_net_amount AS net_amount, {_run_ts()} AS loaded_at
+FROM rounded
+"""
+
+CLEAN_BATCH_SQL = f"""
+WITH {_CUSTOMER_CTES},
+acc AS (
+  SELECT batch_id, 'products' AS feed, count(*) AS rows_in, count(*) FILTER (WHERE error_reason IS NOT NULL) AS rows_rejected,
+         count(*) FILTER (WHERE error_reason IS NULL) AS rows_clean FROM {_assessed('products')} GROUP BY 1
+  UNION ALL
+  SELECT batch_id, 'stores', count(*), count(*) FILTER (WHERE error_reason IS NOT NULL),
+         count(*) FILTER (WHERE error_reason IS NULL) FROM {_assessed('stores')} GROUP BY 1
+  UNION ALL
+  SELECT batch_id, 'orders', count(*), count(*) FILTER (WHERE error_reason IS NOT NULL),
+         count(*) FILTER (WHERE error_reason IS NULL) FROM {_assessed('orders')} GROUP BY 1
+  UNION ALL
+  SELECT batch_id, 'order_details', count(*), count(*) FILTER (WHERE error_reason IS NOT NULL),
+         count(*) FILTER (WHERE error_reason IS NULL) FROM {_assessed('order_details')} GROUP BY 1
+  UNION ALL
+  SELECT f.batch_id, 'customers', count(*), count(*) FILTER (WHERE {_DATE_REASON['customers']}),
+         any_value(coalesce(k.n, 0))
+  FROM feed_customers f LEFT JOIN (SELECT batch_id, count(*) AS n FROM kept GROUP BY 1) k USING (batch_id)
+  GROUP BY 1)
+SELECT batch_id, feed, rows_in, rows_clean, rows_rejected, rows_in - rows_clean - rows_rejected AS rows_merged FROM acc
+"""
+
+
+# ---- customer-level reports -----------------------------------------------------------
+
+def customer_age(spark: SparkSession, root: str) -> DataFrame:
+    """Age at the run date two ways: completed calendar years, and days over 365.25."""
+    from .functions.calendar import age_by_days, age_calendar, run_date
+    from .functions.parsing import parse_iso_date
+    c = read_feed(spark, root, "customers").withColumn("birth", parse_iso_date("birth_date"))
+    return (c.where(F.col("birth").isNotNull())
+            .select("customer_id", "batch_id", F.col("birth").alias("birth_date"),
+                    age_calendar("birth", run_date("batch_id")).alias("age_calendar"),
+                    age_by_days("birth", run_date("batch_id")).alias("age_by_days")))
+
+
+CUSTOMER_AGE_SQL = f"""
+SELECT customer_id, batch_id, b AS birth_date,
+       CAST(year(r) - year(b) - CASE WHEN (month(r), day(r)) < (month(b), day(b)) THEN 1 ELSE 0 END AS INTEGER) AS age_calendar,
+       CAST(trunc((r - b) / 365.25) AS INTEGER) AS age_by_days
+FROM (SELECT *, {_date('birth_date')} AS b, CAST(DATE '2024-01-02' + CAST(7 * (batch_id - 1) AS INTEGER) AS DATE) AS r
+      FROM feed_customers)
+WHERE b IS NOT NULL
+"""
+
+
+def customer_merge_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Duplicate-customer merging per delivery: groups, merged ids, rows removed, largest group."""
+    layer = clean_layer(spark, root)
+    groups = layer.survivor_groups
+    merged = (layer.survivor_map.where(F.col("customer_id") != F.col("survivor_id"))
+              .groupBy("batch_id").agg(F.count_distinct("customer_id").alias("merged_ids")))
+    per_group = groups.groupBy("batch_id").agg(
+        F.count_if(F.col("ids") >= 2).alias("groups"), F.max("ids").alias("largest_group"))
+    dated = layer.customers_dated.groupBy("batch_id").agg(F.count(F.lit(1)).alias("_dated"))
+    kept = layer.customers_kept.groupBy("batch_id").agg(F.count(F.lit(1)).alias("_kept"))
+    batches = layer.feeds["customers"].select("batch_id").distinct()
+    out = (batches.join(per_group, "batch_id", "left").join(merged, "batch_id", "left")
+           .join(dated, "batch_id", "left").join(kept, "batch_id", "left"))
+    return out.select(
+        "batch_id", F.coalesce("groups", F.lit(0)).cast("long").alias("groups"),
+        F.coalesce("merged_ids", F.lit(0)).cast("long").alias("merged_ids"),
+        (F.coalesce("_dated", F.lit(0)) - F.coalesce("_kept", F.lit(0))).cast("long").alias("rows_removed"),
+        F.coalesce("largest_group", F.lit(1)).cast("long").alias("largest_group"))
+
+
+CUSTOMER_MERGE_AUDIT_SQL = f"""
+WITH {_CUSTOMER_CTES}
+SELECT b.batch_id,
+       coalesce((SELECT count(*) FROM grp g WHERE g.batch_id = b.batch_id AND g.ids >= 2), 0) AS groups,
+       coalesce((SELECT count(DISTINCT customer_id) FROM smap s WHERE s.batch_id = b.batch_id
+                 AND s.customer_id <> s.survivor_id), 0) AS merged_ids,
+       (SELECT count(*) FROM cust_ok c WHERE c.batch_id = b.batch_id)
+         - (SELECT count(*) FROM kept k WHERE k.batch_id = b.batch_id) AS rows_removed,
+       coalesce((SELECT max(ids) FROM grp g WHERE g.batch_id = b.batch_id), 1) AS largest_group
+FROM (SELECT DISTINCT batch_id FROM feed_customers) b
+"""
+
+
+def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per delta delivery, clean orders by how many weeks after the sale they arrived."""
+    from .functions.calendar import run_date
+    o = clean_layer(spark, root).clean_orders.where(
+        (F.col("batch_id") >= 2) & F.col("order_date").isNotNull())
+    lag = F.floor(F.datediff(run_date("batch_id"), F.col("order_date")) / 7).cast("int")
+    return (o.withColumn("lag_weeks", lag).groupBy("batch_id", "lag_weeks")
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.count_distinct("order_id").alias("distinct_orders")))
+
+
+LATE_ARRIVAL_REPORT_SQL = f"""
+WITH o AS ({CLEAN_ORDERS_SQL})
+SELECT batch_id, CAST(floor((CAST(DATE '2024-01-02' + CAST(7 * (batch_id - 1) AS INTEGER) AS DATE) - order_date) / 7) AS INTEGER) AS lag_weeks,
+       count(*) AS orders, count(DISTINCT order_id) AS distinct_orders
+FROM o WHERE batch_id >= 2 AND order_date IS NOT NULL GROUP BY 1, 2
+"""

@@ -35,7 +35,7 @@ def batch_intervals(entries: DataFrame, key: str, batch_col: str = "batch_id") -
     The window is partitioned by the key and holds at most one row per delivery for
     it, so its size is bounded by the batch calendar, not by data volume.
     """
-    w = Window.partitionBy(key).orderBy(batch_col)
+    w = Window.partitionBy(key).orderBy("from_batch")
     return (entries.withColumnRenamed(batch_col, "from_batch")
             .withColumn("to_batch", F.lead("from_batch").over(w)))
 
