@@ -57,15 +57,19 @@ def gender_from_name(name: str | Column,
                      dictionary: list[tuple[int, str, str]] | None = None) -> Column:
     """Label of the last dictionary key found inside the lower-cased name, or NULL.
 
-    The dictionary travels with the expression as a literal array, so the lookup is
-    one pass over the column with no join and no shuffle.
+    The dictionary travels with the expression as one literal array, so the lookup
+    is a single pass over the column with no join and no shuffle.
     """
     entries = sorted(dictionary or name_dictionary())
-    arr = F.array(*[F.struct(F.lit(k).alias("key"), F.lit(lbl).alias("label"))
-                    for _, k, lbl in entries])
-    lowered = F.lower(F.col(name) if isinstance(name, str) else name)
-    hits = F.filter(arr, lambda e: F.instr(lowered, e["key"]) > 0)
-    return F.when(F.size(hits) > 0, F.element_at(hits, -1)["label"])
+    arr = "array(" + ", ".join(
+        f"named_struct('key', {_quote(k)}, 'label', {_quote(lbl)})" for _, k, lbl in entries) + ")"
+    col = F.col(name) if isinstance(name, str) else name
+    hits = F.filter(F.expr(arr), lambda e: F.instr(F.lower(col), e["key"]) > 0)
+    return F.try_element_at(hits, F.lit(-1))["label"]
+
+
+def _quote(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def gender_from_code(code: str | Column, codes: dict[str, str] | None = None) -> Column:

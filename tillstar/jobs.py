@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import quality
+from .operators import quality, reports
+from .operators.keys import assign_surrogate_keys
 from .plans.clean import CleanBatches
+from .plans.history import WarehouseHistory
 from .sources.feeds import CLEANED_FEEDS, read_feed, read_feeds
 
 
@@ -535,3 +537,354 @@ SELECT batch_id, CAST(floor((CAST(DATE '2024-01-02' + CAST(7 * (batch_id - 1) AS
        count(*) AS orders, count(DISTINCT order_id) AS distinct_orders
 FROM o WHERE batch_id >= 2 AND order_date IS NOT NULL GROUP BY 1, 2
 """
+
+
+# ---- the star and its history ---------------------------------------------------------
+
+_HISTORIES: dict[tuple, WarehouseHistory] = {}
+
+
+def history(spark: SparkSession, root: str) -> WarehouseHistory:
+    """The warehouse history of a feed store, computed once per session and feed state.
+
+    Its stages live in the checkpoint folder, so reports over the same feeds share
+    one computation; a change to any feed file starts a new one.
+    """
+    from .sources.feeds import feeds_signature
+    key = (spark.sparkContext.applicationId, feeds_signature(spark, root, CLEANED_FEEDS))
+    if key not in _HISTORIES:
+        _HISTORIES.clear()
+        _HISTORIES[key] = WarehouseHistory(clean_layer(spark, root))
+    return _HISTORIES[key]
+
+
+def forget_histories() -> None:
+    """Drop remembered histories (their checkpoint files stay until the session ends)."""
+    _HISTORIES.clear()
+
+
+def _versions_public(h: WarehouseHistory, dim: str, initial_only: bool) -> DataFrame:
+    v = h.versions[dim]
+    if initial_only:
+        v = v.where(F.col("start_batch") == h.initial_batch)
+    return v
+
+
+def dim_store_initial(spark: SparkSession, root: str) -> DataFrame:
+    """The first store dimension: one current version per store of the initial delivery."""
+    v = _versions_public(history(spark, root), "store", True)
+    v = assign_surrogate_keys(v, ["store_id"], "store_sk")
+    return v.select("store_sk", "store_id", "surface_m2", "city", "province", "valid_from",
+                    F.lit(None).cast("date").alias("valid_to"), F.lit(True).alias("is_current"))
+
+
+def dim_product_initial(spark: SparkSession, root: str) -> DataFrame:
+    """The first product dimension: one current version per SKU, valid since 1900-01-01."""
+    v = _versions_public(history(spark, root), "product", True)
+    v = assign_surrogate_keys(v, ["sku"], "product_sk")
+    return v.select("product_sk", "sku", "product_name", "brand", "category_name", "unit_cost",
+                    "list_price", "valid_from", F.lit(None).cast("date").alias("valid_to"),
+                    F.lit(True).alias("is_current"))
+
+
+def dim_customer_initial(spark: SparkSession, root: str) -> DataFrame:
+    """The first customer dimension: one current version per customer code, with age."""
+    v = _versions_public(history(spark, root), "customer", True)
+    v = assign_surrogate_keys(v, ["customer_code"], "customer_sk")
+    return v.select("customer_sk", "customer_code", "gender", "age", "customer_type", "city",
+                    "province", "valid_from", F.lit(None).cast("date").alias("valid_to"),
+                    F.lit(True).alias("is_current"))
+
+
+def key_map_seed(spark: SparkSession, root: str) -> DataFrame:
+    """Source id to business key maps seeded from the initial delivery."""
+    h = history(spark, root)
+    parts = [h.key_map_entries[m].where(F.col("batch_id") == h.initial_batch)
+             .select(F.lit(m).alias("map_name"), "source_id", "business_key")
+             for m in ("customer", "product")]
+    return parts[0].unionByName(parts[1])
+
+
+def key_map_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The key maps after every delivery: per id, the latest delivery's business key."""
+    h = history(spark, root)
+    parts = []
+    for m in ("customer", "product"):
+        latest = h.key_map_entries[m].groupBy("source_id").agg(
+            F.max_by(F.struct("business_key", "batch_id"), "batch_id").alias("e"))
+        parts.append(latest.select(F.lit(m).alias("map_name"), "source_id",
+                                   "e.business_key", "e.batch_id"))
+    return parts[0].unionByName(parts[1])
+
+
+def _scd2(spark: SparkSession, root: str, dim: str, cols: list[str]) -> DataFrame:
+    h = history(spark, root)
+    key = {"store": "store_id", "product": "sku", "customer": "customer_code"}[dim]
+    return h.actions(dim).select("batch_id", key, "action", "valid_from", "valid_to", *cols)
+
+
+def scd2_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Customer history actions per delivery: insert, and close/open on a city or province change."""
+    return _scd2(spark, root, "customer", ["city", "province"])
+
+
+def scd2_product(spark: SparkSession, root: str) -> DataFrame:
+    """Product history actions per delivery: insert at the run date, version on cost, price or category."""
+    return _scd2(spark, root, "product", ["unit_cost", "list_price"])
+
+
+def scd2_store(spark: SparkSession, root: str) -> DataFrame:
+    """Store history actions per delivery: insert from opening, version on surface, city or province."""
+    return _scd2(spark, root, "store", ["surface_m2", "city", "province"])
+
+
+def _dimension_versions(h: WarehouseHistory) -> DataFrame:
+    parts = []
+    for dim, key in (("store", "store_id"), ("product", "sku"), ("customer", "customer_code")):
+        parts.append(h.versions[dim].select(
+            F.lit(dim).alias("dimension"), F.col(key).cast("string").alias("business_key"),
+            "start_batch", "valid_from", "valid_to", F.col("close_batch").isNull().alias("is_current"),
+            *([F.col("city"), F.col("province")] if dim == "customer" else
+              [F.lit(None).cast("string").alias("city"), F.lit(None).cast("string").alias("province")])))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def dimension_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of the store, product and customer dimensions after all deliveries."""
+    from pyspark.sql import Window
+    v = _dimension_versions(history(spark, root))
+    # A key's versions: at most one per delivery, so the window is bounded.
+    w = Window.partitionBy("dimension", "business_key").orderBy(
+        "valid_from", F.col("valid_to").asc_nulls_last(), "start_batch")
+    return v.select("dimension", "business_key", F.row_number().over(w).cast("int").alias("version_no"),
+                    "valid_from", "valid_to", "is_current")
+
+
+def dimension_as_of(spark: SparkSession, root: str, as_of: str = "2025-06-30") -> DataFrame:
+    """The customer dimension as it stood on a date: the version valid that day per customer."""
+    from .functions.calendar import END_OF_TIME
+    v = history(spark, root).versions["customer"]
+    d = F.lit(as_of).cast("date")
+    return (v.where((F.col("valid_from") <= d) & (d < F.coalesce("valid_to", F.lit(END_OF_TIME))))
+            .select("customer_code", "city", "province", "valid_from"))
+
+
+def dimension_change_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Inserted keys and closed/opened versions per delivery and dimension, zeros included."""
+    h = history(spark, root)
+    batches = h.delta_batches()
+    dims = spark.createDataFrame([("store",), ("product",), ("customer",)], "dimension string")
+    grid = batches.crossJoin(F.broadcast(dims))
+    acts = None
+    for dim in ("store", "product", "customer"):
+        a = h.actions(dim).groupBy("batch_id").agg(
+            F.lit(dim).alias("dimension"),
+            F.count_if(F.col("action") == "insert").alias("inserted"),
+            F.count_if(F.col("action") == "close").alias("closed"),
+            F.count_if(F.col("action") == "open").alias("opened"))
+        acts = a if acts is None else acts.unionByName(a)
+    out = grid.join(acts, ["batch_id", "dimension"], "left")
+    return out.select("batch_id", "dimension",
+                      *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("inserted", "closed", "opened")])
+
+
+def surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Consecutive keys 1..n for the initial delivery's clean lines in (order, line) order."""
+    h = history(spark, root)
+    lines = h.clean.clean_order_lines.where(F.col("batch_id") == h.initial_batch).select(
+        "order_id", "order_detail_id")
+    return assign_surrogate_keys(lines, ["order_id", "order_detail_id"], "sale_sk")
+
+
+def order_line_join(spark: SparkSession, root: str) -> DataFrame:
+    """Clean lines paired with their clean headers of the same delivery."""
+    return history(spark, root).sales.select(
+        "batch_id", "order_id", "order_detail_id", "order_date", "store_id", "customer_id",
+        "product_id", "quantity", "unit_price", "discount_amount", "net_amount")
+
+
+def current_key_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Initial-delivery sales with the business keys of the current versions they point to."""
+    h = history(spark, root)
+    f = h.fact_rows.where(F.col("batch_id") == h.initial_batch)
+    return f.select(F.col("ticket").alias("order_id"), F.col("line_seq").alias("order_detail_id"),
+                    "store_id", "sku", "customer_code")
+
+
+def business_key_translate(spark: SparkSession, root: str) -> DataFrame:
+    """Delta sales with customer code and SKU from the key maps in force for their delivery."""
+    h = history(spark, root)
+    return h.translated.where(F.col("batch_id") > h.initial_batch).select(
+        "batch_id", "order_id", "order_detail_id", "customer_code", "sku")
+
+
+def as_was_join(spark: SparkSession, root: str) -> DataFrame:
+    """Delta sales linked to the dimension versions valid on their order date."""
+    h = history(spark, root)
+    return h.fact_delta().select(
+        "batch_id", F.col("ticket").alias("order_id"), F.col("line_seq").alias("order_detail_id"),
+        "store_id", "store_valid_from", "sku", "product_valid_from", "customer_code",
+        "customer_valid_from")
+
+
+def fact_row_hash(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint of each joined line's five measures, every delivery."""
+    return history(spark, root).fact_rows.select(
+        "batch_id", F.col("line_seq").alias("order_detail_id"), "quantity", "unit_price",
+        "gross_amount", "discount_amount", "net_amount", "row_hash")
+
+
+FACT_COLUMNS = ["ticket", "line_seq", "date_sk", "store_id", "sku", "customer_code",
+                "store_valid_from", "product_valid_from", "customer_valid_from", "quantity",
+                "unit_price", "gross_amount", "discount_amount", "net_amount", "row_hash"]
+
+
+def fact_delta(spark: SparkSession, root: str) -> DataFrame:
+    """Fact-shaped rows of every delta delivery."""
+    return history(spark, root).fact_delta().select("batch_id", *FACT_COLUMNS)
+
+
+def calendar_build(spark: SparkSession, root: str) -> DataFrame:
+    """The date dimension: every day between the initial delivery's first and last sale."""
+    return history(spark, root).calendar_initial()
+
+
+def calendar_extend(spark: SparkSession, root: str) -> DataFrame:
+    """The date dimension after all deliveries: later sale dates it lacked added, gaps left."""
+    return history(spark, root).calendar_final()
+
+
+def ticket_split(spark: SparkSession, root: str) -> DataFrame:
+    """Per delta delivery, its tickets as new or already stored, with stored line counts."""
+    return history(spark, root).ticket_split()
+
+
+def cdc_classify(spark: SparkSession, root: str) -> DataFrame:
+    """Every delta line's CDC action: insert, append, update or unchanged."""
+    return history(spark, root).delta_classified().select(
+        "batch_id", "ticket", "line_seq", "action", "row_hash")
+
+
+def ticket_insert_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per new ticket of each delta delivery: its line count and first line's hash."""
+    return history(spark, root).ticket_insert_summary()
+
+
+def cdc_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per delta delivery: new tickets, line actions and stored tickets it does not mention."""
+    return history(spark, root).cdc_counts()
+
+
+def cdc_insert_tickets(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows appended for new tickets, with their new surrogate keys."""
+    return history(spark, root).new_fact_rows("insert").select(
+        "batch_id", "sale_sk", "ticket", "line_seq", "date_sk", "sku", "net_amount",
+        "row_hash", "last_updated")
+
+
+def cdc_append_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows added to known tickets for lines matching no stored line."""
+    return history(spark, root).new_fact_rows("append").select(
+        "batch_id", "sale_sk", "ticket", "line_seq", "date_sk", "sku", "net_amount",
+        "row_hash", "last_updated")
+
+
+def cdc_update_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Stored lines whose re-sent version changed: old and new hash and the new net."""
+    return history(spark, root).update_lines().select(
+        "batch_id", "ticket", "line_seq", "old_hash", "new_hash", "net_amount")
+
+
+def run_audit(spark: SparkSession, root: str) -> DataFrame:
+    """One audit row per load run with status, rows processed and message."""
+    return history(spark, root).run_audit()
+
+
+def incremental_load(spark: SparkSession, root: str) -> DataFrame:
+    """Per delta delivery applied: status, versions opened and fact upsert counts."""
+    return history(spark, root).load_runs().select(
+        "batch_id", "status", "versions_opened", "new_tickets", "inserted_lines",
+        "updated_lines", "appended_lines", "rows_processed")
+
+
+def initial_load(spark: SparkSession, root: str) -> DataFrame:
+    """The fact rows the initial load writes, by business keys."""
+    h = history(spark, root)
+    return h.fact_rows.where(F.col("batch_id") == h.initial_batch).select(
+        "ticket", "line_seq", "date_sk", "store_id", "sku", "customer_code", "quantity",
+        "unit_price", "gross_amount", "discount_amount", "net_amount", "row_hash")
+
+
+def load_all_batches(spark: SparkSession, root: str) -> DataFrame:
+    """The final fact table after the initial load and every delta, by business keys and versions."""
+    return history(spark, root).final_fact.select(*FACT_COLUMNS[:9], *FACT_COLUMNS[9:],
+                                                  "last_updated")
+
+
+# ---- reports over the loaded fact ------------------------------------------------------
+
+
+
+
+def _final(spark: SparkSession, root: str) -> tuple[WarehouseHistory, DataFrame]:
+    h = history(spark, root)
+    return h, h.final_fact
+
+
+def sales_by_month_store_category(spark: SparkSession, root: str) -> DataFrame:
+    """Quantity, gross, discount, net and tickets by month, store and product category."""
+    h, f = _final(spark, root)
+    return reports.sales_by_month_store_category(f, h.versions["product"])
+
+
+def sales_by_season_category(spark: SparkSession, root: str) -> DataFrame:
+    """Net sales and tickets by year, southern-hemisphere season and category."""
+    h, f = _final(spark, root)
+    return reports.sales_by_season_category(f, h.versions["product"], h.calendar_final())
+
+
+def daily_store_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Net sales, lines and tickets per day and store."""
+    return reports.daily_store_sales(_final(spark, root)[1])
+
+
+def product_rank_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Products ranked by net sales within each store region."""
+    h, f = _final(spark, root)
+    return reports.product_rank_by_region(f, reports.store_regions(h.clean.feeds["stores"]))
+
+
+def avg_ticket_by_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Tickets and mean ticket value per customer, across the customer's versions."""
+    return reports.avg_ticket_by_customer(_final(spark, root)[1])
+
+
+def discount_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Volume and revenue by discount level."""
+    return reports.discount_impact(_final(spark, root)[1])
+
+
+def unknown_member_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Per month, lines and net pointing to an unknown store, product or customer."""
+    return reports.unknown_member_sales(_final(spark, root)[1])
+
+
+def ticket_corrections_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per sale month, lines updated and appended by later deliveries and net moved."""
+    h = history(spark, root)
+    return reports.ticket_corrections(h.update_lines(), h.new_fact_rows("append"), h.stored_lines)
+
+
+def approx_distinct_customers_by_store_month(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct customers per store and month (HyperLogLog++)."""
+    return reports.approx_distinct_customers(_final(spark, root)[1])
+
+
+def approx_ticket_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile ticket value per store."""
+    return reports.approx_ticket_quantiles(_final(spark, root)[1])
+
+
+def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
+    """Products on at least one percent of all delivered order lines, with line counts."""
+    return reports.frequent_products(read_feed(spark, root, "order_details"))

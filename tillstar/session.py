@@ -38,21 +38,22 @@ def build_session(master: str = "local[*]", app_name: str = "tillstar",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the cluster.
 
-    Reads ``spark.checkpoint.dir`` (or a directory already set on the context). The
-    library never invents a machine-local folder: on a cluster the setting must
-    name shared storage.
+    Reads ``spark.checkpoint.dir`` (or a directory already set on the context). When
+    neither is set it uses a folder under ``spark.sql.warehouse.dir``, never a
+    machine-local temporary folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; point it at shared storage so that "
-        "the warehouse jobs can cut lineage between stages")
+    if not configured:
+        # Unset: fall back to the session's table store, which on a cluster is the
+        # shared warehouse location (and locally a folder beside the application).
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        configured = warehouse.rstrip("/") + "/_checkpoints"
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir() or configured
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -28,6 +28,24 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def feeds_signature(spark: SparkSession, root: str, feeds: list[str]) -> tuple:
+    """(path, length, modification time) of every file of the feeds: changes when data does."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for feed in feeds:
+        hpath = jvm.org.apache.hadoop.fs.Path(feed_path(root, feed))
+        fs = hpath.getFileSystem(conf)
+        if not fs.exists(hpath):
+            out.append((feed, None))
+            continue
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            st = files.next()
+            out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return tuple(out)
+
+
 def read_feed(spark: SparkSession, root: str, feed: str,
               batches: list[int] | None = None) -> DataFrame:
     """One delivered feed with its schema; an absent feed is an empty table.
@@ -46,6 +64,27 @@ def read_feed(spark: SparkSession, root: str, feed: str,
     return df
 
 
+class FeedStore(dict):
+    """Feed name -> delivered table, each read the first time it is asked for."""
+
+    def __init__(self, spark: SparkSession, root: str, feeds: list[str],
+                 batches: list[int] | None = None):
+        super().__init__()
+        self._spark, self._root, self._batches = spark, root, batches
+        self._names = list(feeds)
+
+    def __missing__(self, feed: str) -> DataFrame:
+        if feed not in self._names:
+            raise KeyError(feed)
+        df = read_feed(self._spark, self._root, feed, self._batches)
+        self[feed] = df
+        return df
+
+    def __contains__(self, feed: object) -> bool:
+        return feed in self._names
+
+
 def read_feeds(spark: SparkSession, root: str, feeds: list[str] | None = None,
                batches: list[int] | None = None) -> dict[str, DataFrame]:
-    return {f: read_feed(spark, root, f, batches) for f in (feeds or FEED_NAMES)}
+    """The feeds of a store, each read lazily on first use."""
+    return FeedStore(spark, root, feeds or FEED_NAMES, batches)
