@@ -673,8 +673,8 @@ def dimension_change_summary(spark: SparkSession, root: str) -> DataFrame:
     """Inserted keys and closed/opened versions per delivery and dimension, zeros included."""
     h = history(spark, root)
     batches = h.delta_batches()
-    dims = spark.createDataFrame([("store",), ("product",), ("customer",)], "dimension string")
-    grid = batches.crossJoin(F.broadcast(dims))
+    grid = batches.select("batch_id", F.explode(F.array(F.lit("store"), F.lit("product"),
+                                                        F.lit("customer"))).alias("dimension"))
     acts = None
     for dim in ("store", "product", "customer"):
         a = h.actions(dim).groupBy("batch_id").agg(
@@ -888,3 +888,68 @@ def approx_ticket_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
     """Products on at least one percent of all delivered order lines, with line counts."""
     return reports.frequent_products(read_feed(spark, root, "order_details"))
+
+
+# ---- change log, absent tickets, orphans, survivor chains ----------------------------
+
+def fact_changelog(spark: SparkSession, root: str) -> DataFrame:
+    """Every fact change of every delta load, absent tickets logged as informational deletes."""
+    from .plans.history import fact_changelog as changelog
+    return changelog(history(spark, root), log_absent=True)
+
+
+def absent_tickets(spark: SparkSession, root: str) -> DataFrame:
+    """Per delta delivery, the ten smallest stored tickets it does not mention."""
+    from .plans.history import absent_tickets as absent
+    return absent(history(spark, root))
+
+
+def orphan_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Per delta delivery, clean headers without clean lines and lines without a header."""
+    h = history(spark, root)
+    o = quality.orphans(h.clean_table("clean_orders"), h.clean_table("clean_order_lines"))
+    return o.where(F.col("batch_id") > h.initial_batch)
+
+
+def survivor_chain_resolution(spark: SparkSession, root: str) -> DataFrame:
+    """Every merged customer id resolved transitively to its final survivor."""
+    from .operators import conform
+    layer = clean_layer(spark, root)
+    return conform.resolve_survivor_chains(conform.latest_survivor_map(layer.survivor_map))
+
+
+# ---- staging ---------------------------------------------------------------------------
+
+def _work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a job's written tables, under the shared checkpoint folder."""
+    import uuid
+
+    from .session import checkpoint_dir
+    return f"{checkpoint_dir(spark).rstrip('/')}/tillstar-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stage_batch_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Land every delivery's ten feeds as text staging tables and report per feed what landed."""
+    from .sources.staging import delivered_feeds, stage_feeds
+    return stage_feeds(spark, delivered_feeds(spark, root), _work_dir(spark, "staging"))
+
+
+STAGE_BATCH_FEEDS_SQL = """
+WITH counts AS (
+  SELECT batch_id, 'customers' AS feed, count(*) AS n FROM feed_customers GROUP BY 1
+  UNION ALL SELECT batch_id, 'products', count(*) FROM feed_products GROUP BY 1
+  UNION ALL SELECT batch_id, 'stores', count(*) FROM feed_stores GROUP BY 1
+  UNION ALL SELECT batch_id, 'categories', count(*) FROM feed_categories GROUP BY 1
+  UNION ALL SELECT batch_id, 'orders', count(*) FROM feed_orders GROUP BY 1
+  UNION ALL SELECT batch_id, 'order_details', count(*) FROM feed_order_details GROUP BY 1
+  UNION ALL SELECT batch_id, 'employees', count(*) FROM feed_employees GROUP BY 1
+  UNION ALL SELECT batch_id, 'payment_methods', count(*) FROM feed_payment_methods GROUP BY 1
+  UNION ALL SELECT batch_id, 'promotions', count(*) FROM feed_promotions GROUP BY 1
+  UNION ALL SELECT batch_id, 'suppliers', count(*) FROM feed_suppliers GROUP BY 1),
+feeds(feed) AS (VALUES ('customers'), ('products'), ('stores'), ('categories'), ('orders'),
+  ('order_details'), ('employees'), ('payment_methods'), ('promotions'), ('suppliers'))
+SELECT b.batch_id, f.feed, CASE WHEN coalesce(c.n, 0) > 0 THEN 'loaded' ELSE 'skipped' END AS status,
+       coalesce(c.n, 0) AS rows
+FROM (SELECT DISTINCT batch_id FROM counts) b CROSS JOIN feeds f
+LEFT JOIN counts c ON c.batch_id = b.batch_id AND c.feed = f.feed
+"""

@@ -151,3 +151,47 @@ def quantity_unit_rounding(lines: DataFrame, unit_intervals: DataFrame,
     rounded = F.when(keep, q).otherwise(F.greatest(F.ceil(q), F.lit(1)).cast("decimal(10,2)"))
     return joined.withColumn("rounded_quantity", rounded.cast("decimal(10,2)")).drop(
         "by_weight", "has_unit")
+
+
+def latest_survivor_map(survivor_map: DataFrame) -> DataFrame:
+    """Per customer id, the survivor of the latest delivery that mapped it (smallest if several)."""
+    per = (survivor_map.groupBy("customer_id", "batch_id")
+           .agg(F.min("survivor_id").alias("survivor_id")))
+    return per.groupBy("customer_id").agg(
+        F.max_by("survivor_id", "batch_id").alias("survivor_id"))
+
+
+def resolve_survivor_chains(mapping: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """Follow id -> survivor links to the final survivor by pointer doubling.
+
+    Each round joins the map with itself, doubling the distance every pointer covers,
+    so a chain of length n resolves in log2(n) rounds; a round is a join of the
+    bounded id map, never a per-id loop on the driver. A loop without a self-map
+    resolves to its smallest id.
+    """
+    from ..session import materialize
+    state = mapping.select("customer_id", F.col("survivor_id").alias("ptr"),
+                           F.when(F.col("customer_id") == F.col("survivor_id"), 0).otherwise(1).alias("hops"),
+                           F.least("customer_id", "survivor_id").alias("low"))
+    state = materialize(state)
+    for _ in range(max_rounds):
+        nxt = state.select(F.col("customer_id").alias("_id"), F.col("ptr").alias("_ptr"),
+                           F.col("hops").alias("_hops"), F.col("low").alias("_low"))
+        moved = (state.join(nxt, state["ptr"] == nxt["_id"], "left")
+                 .select("customer_id",
+                         F.coalesce("_ptr", "ptr").alias("ptr"),
+                         (F.col("hops") + F.when(F.col("_ptr") != F.col("ptr"), F.col("_hops"))
+                          .otherwise(0)).alias("hops"),
+                         F.least("low", F.coalesce("_low", "low")).alias("low"),
+                         (F.col("_ptr") != F.col("ptr")).alias("_changed")))
+        moved = materialize(moved)
+        if moved.where("_changed").isEmpty():
+            state = moved.drop("_changed")
+            break
+        state = moved.drop("_changed")
+    terminal = mapping.where(F.col("customer_id") == F.col("survivor_id")).select(
+        F.col("customer_id").alias("_t"))
+    out = state.join(terminal, state["ptr"] == terminal["_t"], "left")
+    return out.select("customer_id",
+                      F.when(F.col("_t").isNotNull(), F.col("ptr")).otherwise(F.col("low")).alias("final_survivor"),
+                      F.col("hops").cast("int").alias("hops"))

@@ -286,3 +286,92 @@ class _LazyVersions:
             v = dimensions.versions(h.dimension_rows(dimension), spec, h.initial_batch)
             self._built[dimension] = materialize(v)
         return self._built[dimension]
+
+
+def _absent_candidates(firsts: DataFrame, mentions: DataFrame, batches: DataFrame,
+                       k: int) -> tuple[DataFrame, bool]:
+    """The ``k`` smallest stored tickets and whether they hold ten absent ones per delivery.
+
+    Counting needs no (ticket, delivery) pairs: per delivery, eligible prefix tickets are
+    those first stored earlier (a running sum over deliveries) minus those it mentions
+    (a semi-join of its tickets with the prefix).
+    """
+    prefix = materialize(firsts.orderBy("ticket").limit(k))
+    per_first = prefix.groupBy(F.col("first_batch").alias("batch_id")).agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per delivery: a running sum over the delivery calendar.
+    stored = (per_first.join(batches, "batch_id", "full")
+              .withColumn("_stored", F.coalesce(F.sum("_n").over(w), F.lit(0))))
+    mentioned = (mentions.join(prefix, "ticket")
+                 .where(F.col("first_batch") < F.col("batch_id"))
+                 .groupBy("batch_id").agg(F.count(F.lit(1)).alias("_m")))
+    enough = (stored.join(batches, "batch_id").join(mentioned, "batch_id", "left")
+              .where(F.col("_stored") - F.coalesce("_m", F.lit(0)) < 10).isEmpty())
+    return prefix, enough
+
+
+def absent_tickets(history: WarehouseHistory, limit: int = 10) -> DataFrame:
+    """Per delta delivery, the ``limit`` smallest stored tickets it does not mention.
+
+    The candidates are a prefix of all tickets in ticket order, doubled until every
+    delivery finds ten absent ones in it (or the prefix is every ticket). Only then
+    are (ticket, delivery) rows generated, for the bounded prefix alone.
+    """
+    firsts = materialize(history.classified.groupBy("ticket").agg(
+        F.min("batch_id").alias("first_batch")))
+    mentions = history.fact_delta().select("batch_id", "ticket").distinct()
+    batches = history.delta_batches()
+    total = firsts.count()
+    k = max(4 * limit, 16)
+    while True:
+        prefix, enough = _absent_candidates(firsts, mentions, batches, k)
+        if enough or k >= total:
+            break
+        k *= 2
+    last = batches.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return history.fact_rows.sparkSession.createDataFrame([], "batch_id bigint, ticket bigint, rank int")
+    pairs = (prefix.select("ticket", F.explode(F.sequence(F.col("first_batch") + 1, F.lit(last)))
+                           .alias("batch_id"))
+             .join(batches, "batch_id")
+             .join(mentions, ["batch_id", "ticket"], "left_anti"))
+    w = Window.partitionBy("batch_id").orderBy("ticket")
+    return (pairs.withColumn("rank", F.row_number().over(w).cast("int"))
+            .where(F.col("rank") <= limit).select("batch_id", "ticket", "rank"))
+
+
+def fact_changelog(history: WarehouseHistory, log_absent: bool = False,
+                   job: str = INCREMENTAL_JOB) -> DataFrame:
+    """Change log rows of every delta delivery, with increasing change ids.
+
+    One INSERT per new ticket (hash of its first line), one UPDATE per changed line,
+    one INSERT per appended line and, when ``log_absent``, informational DELETEs.
+    """
+    ins = history.ticket_insert_summary().select(
+        "batch_id", "ticket", F.lit(None).cast("bigint").alias("line_seq"),
+        F.lit("INSERT").alias("change_type"), F.lit(None).cast("string").alias("old_hash"),
+        F.col("first_hash").alias("new_hash"),
+        F.format_string("ticket nuevo con %d lineas", F.col("lines")).alias("detail"),
+        F.lit(0).alias("_kind"))
+    upd = history.update_lines().select(
+        "batch_id", "ticket", "line_seq", F.lit("UPDATE").alias("change_type"), "old_hash",
+        "new_hash", F.format_string("linea %d corregida", F.col("line_seq")).alias("detail"),
+        F.lit(1).alias("_kind"))
+    app = history.new_fact_rows("append").select(
+        "batch_id", "ticket", "line_seq", F.lit("INSERT").alias("change_type"),
+        F.lit(None).cast("string").alias("old_hash"), F.col("row_hash").alias("new_hash"),
+        F.format_string("linea %d agregada", F.col("line_seq")).alias("detail"),
+        F.lit(2).alias("_kind"))
+    rows = ins.unionByName(upd).unionByName(app)
+    if log_absent:
+        dels = absent_tickets(history).select(
+            "batch_id", "ticket", F.lit(None).cast("bigint").alias("line_seq"),
+            F.lit("DELETE").alias("change_type"), F.lit(None).cast("string").alias("old_hash"),
+            F.lit(None).cast("string").alias("new_hash"),
+            F.lit("ticket ausente en el lote (informativo)").alias("detail"),
+            F.lit(3).alias("_kind"))
+        rows = rows.unionByName(dels)
+    keyed = assign_surrogate_keys(rows, ["batch_id", "_kind", "ticket", "line_seq"], "change_id")
+    return keyed.select("change_id", "batch_id", "ticket", "change_type",
+                        run_time("batch_id").alias("changed_at"), "old_hash", "new_hash",
+                        F.lit(job).alias("job"), "detail")
