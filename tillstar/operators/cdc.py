@@ -54,6 +54,8 @@ def classify_resent(rows: DataFrame) -> DataFrame:
     delivery is stored; a later line takes the k-th stored line (by line number)
     of its version key that existed before its delivery, or is appended.
     """
+    if "_pre" not in rows.columns:
+        rows = rows.withColumn("_pre", F.lit(False))
     vkey = F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit("\u0000"))
                                     for c in VERSION_COLS])
     w = Window.partitionBy("ticket", "batch_id", "_v").orderBy("line_seq", "dup")
@@ -64,7 +66,8 @@ def classify_resent(rows: DataFrame) -> DataFrame:
                  F.col("line_seq").alias("seq"), F.col("dup").alias("dup"),
                  F.col("row_hash").alias("hash"),
                  F.col("net_amount").cast("decimal(12,2)").alias("net"),
-                 (F.col("batch_id") == F.col("first_batch")).alias("is_first")).alias("e")))
+                 (F.col("batch_id") == F.col("first_batch")).alias("is_first"),
+                 F.col("_pre").alias("pre")).alias("e")))
     per_ticket = elems.groupBy("ticket").agg(F.array_sort(F.collect_list("e")).alias("seq"))
     stored_t = ("array<struct<seq:bigint,tb:bigint,td:int,v:string,hash:string,"
                 "net:decimal(12,2)>>")
@@ -83,6 +86,7 @@ def classify_resent(rows: DataFrame) -> DataFrame:
     null_s, null_d = "CAST(NULL AS STRING)", "CAST(NULL AS DECIMAL(12,2))"
     own = ("e.b", "e.seq", "e.dup")
     step = f"""(acc, e) -> CASE
+      WHEN e.pre THEN named_struct('stored', concat(acc.stored, array({new_line})), 'out', acc.out)
       WHEN e.is_first OR {target} IS NULL THEN named_struct(
         'stored', concat(acc.stored, array({new_line})),
         'out', concat(acc.out, array(CASE WHEN e.is_first
@@ -106,14 +110,24 @@ def classify_resent(rows: DataFrame) -> DataFrame:
         *[f.name for f in CLASSIFIED_SCHEMA.fields])
 
 
-def classify(rows: DataFrame) -> DataFrame:
-    """Every fact-shaped row (all deliveries, initial included) with its CDC action.
+def classify(rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Every fact-shaped row with its CDC action.
 
-    Adds ``action``, ``first_batch``, the identity of the stored line it targets
-    (``target_batch``, ``target_line_seq``, ``target_dup``) and, for updates, the
-    stored ``old_hash`` and ``old_net`` it replaced.
+    ``rows`` are the deliveries' fact-shaped rows (the initial delivery's too when
+    the warehouse is built from nothing). ``stored`` optionally holds lines already
+    in the fact table (their origin delivery as ``batch_id``, ``line_seq``,
+    ``dup``, version columns and current hash and net); they take part in matching
+    but produce no action. Adds ``action``, ``first_batch``, the identity of the
+    stored line targeted (``target_batch``, ``target_line_seq``, ``target_dup``)
+    and, for updates, the replaced ``old_hash`` and ``old_net``.
     """
-    tickets = ticket_deliveries(rows)
+    cols = ROW_ID + VERSION_COLS + ["row_hash", "net_amount"]
+    everything = rows.select(*cols).withColumn("_pre", F.lit(False))
+    if stored is not None:
+        touched = rows.select("ticket").distinct()
+        prior = stored.join(touched, "ticket", "left_semi").select(*cols).withColumn("_pre", F.lit(True))
+        everything = prior.unionByName(everything)
+    tickets = ticket_deliveries(everything)
     tagged = rows.join(tickets, "ticket")
     single = (tagged.where(F.col("deliveries") == 1)
               .withColumn("action", F.lit("insert"))
@@ -122,7 +136,7 @@ def classify(rows: DataFrame) -> DataFrame:
               .withColumn("target_dup", F.col("dup"))
               .withColumn("old_hash", F.lit(None).cast("string"))
               .withColumn("old_net", F.lit(None).cast("decimal(12,2)")))
-    multi = tagged.where(F.col("deliveries") > 1)
-    folded = classify_resent(multi)
-    multi_out = multi.join(folded, ROW_ID)
+    multi_all = everything.join(tickets.where(F.col("deliveries") > 1), "ticket")
+    folded = classify_resent(multi_all)
+    multi_out = tagged.where(F.col("deliveries") > 1).join(folded, ROW_ID)
     return single.unionByName(multi_out.select(*single.columns))

@@ -159,32 +159,49 @@ def version_starts(rows: DataFrame, spec: DimensionSpec,
 
 
 def versions(rows: DataFrame, spec: DimensionSpec, initial_batch: int = 1,
-             first_run_date=None, cadence_days=None) -> DataFrame:
-    """All versions of every key from per-delivery rows.
+             stored: DataFrame | None = None) -> DataFrame:
+    """All versions of every key from per-delivery rows, after any ``stored`` versions.
 
     Columns: key, attributes, start_batch, close_batch (NULL while current),
-    valid_from, valid_to (NULL while current) and ``is_first``.
+    valid_from, valid_to (NULL while current) and ``is_first``. Stored versions
+    (same columns) seed the fold with their current version; a stored current
+    version superseded by these deliveries is returned closed.
     """
-    kw = {}
-    if first_run_date is not None:
-        kw = {"first_run_date": first_run_date, "cadence_days": cadence_days}
-    starts = version_starts(rows, spec)
+    seed = None
+    if stored is not None:
+        seed = (stored.where(F.col("close_batch").isNull())
+                .select(spec.key, F.col("start_batch").alias("batch_id"), *spec.tracked))
+    starts = version_starts(rows, spec, seed)
     opened = rows.join(starts, [spec.key, "batch_id"])
     w = Window.partitionBy(spec.key).orderBy("batch_id")
     opened = (opened.withColumn("close_batch", F.lead("batch_id").over(w))
               .withColumn("is_first", F.row_number().over(w) == 1)
               .withColumnRenamed("batch_id", "start_batch"))
-    insert_from = spec.insert_from() if spec.insert_from else run_date("start_batch", **kw)
+    if stored is not None:
+        known = stored.select(spec.key).distinct().withColumn("_known", F.lit(True))
+        opened = (opened.join(known, spec.key, "left")
+                  .withColumn("is_first", F.col("is_first") & F.col("_known").isNull())
+                  .drop("_known"))
+    insert_from = spec.insert_from() if spec.insert_from else run_date("start_batch")
     first_from = F.when(F.col("start_batch") == initial_batch, spec.initial_from()).otherwise(insert_from)
-    valid_from = F.when(F.col("is_first"), first_from).otherwise(run_date("start_batch", **kw))
-    valid_to = F.when(F.col("close_batch").isNotNull(), run_date("close_batch", **kw))
+    valid_from = F.when(F.col("is_first"), first_from).otherwise(run_date("start_batch"))
+    valid_to = F.when(F.col("close_batch").isNotNull(), run_date("close_batch"))
     out = opened.withColumns({"valid_from": valid_from, "valid_to": valid_to})
     if spec.name == "customer":
         age = F.when(F.col("start_batch") == initial_batch,
-                     age_calendar("birth_date", run_date("start_batch", **kw))).otherwise(
-            age_by_days("birth_date", run_date("start_batch", **kw)))
+                     age_calendar("birth_date", run_date("start_batch"))).otherwise(
+            age_by_days("birth_date", run_date("start_batch")))
         out = out.withColumn("age", age)
-    return out
+    if stored is None:
+        return out
+    first_new = opened.groupBy(spec.key).agg(F.min("start_batch").alias("_first_new"))
+    closing = F.col("close_batch").isNull() & F.col("_first_new").isNotNull()
+    kept = (stored.join(first_new, spec.key, "left")
+            .withColumn("valid_to", F.when(closing, run_date("_first_new")).otherwise(F.col("valid_to")))
+            .withColumn("close_batch", F.when(closing, F.col("_first_new")).otherwise(F.col("close_batch")))
+            .withColumn("is_first", F.lit(False))
+            .drop("_first_new"))
+    return kept.unionByName(out, allowMissingColumns=True)
 
 
 def scd2_actions(vers: DataFrame, spec: DimensionSpec, initial_batch: int = 1) -> DataFrame:
@@ -211,12 +228,13 @@ def as_of(vers: DataFrame, at_batch: str | Column) -> Column:
 
 def unknown_member(spec: DimensionSpec) -> dict:
     """Literal values of the unknown member (surrogate key -1)."""
+    from decimal import Decimal
     if spec.name == "store":
-        return {"store_sk": -1, "store_id": -1, "surface_m2": 0, "city": UNKNOWN_TEXT,
-                "province": UNKNOWN_TEXT}
+        return {"store_sk": -1, "store_id": -1, "surface_m2": Decimal("0.00"),
+                "city": UNKNOWN_TEXT, "province": UNKNOWN_TEXT}
     if spec.name == "product":
         return {"product_sk": -1, "sku": "N/A", "product_name": UNKNOWN_TEXT,
-                "brand": UNKNOWN_TEXT, "category_name": UNKNOWN_TEXT, "unit_cost": 0,
-                "list_price": 0}
+                "brand": UNKNOWN_TEXT, "category_name": UNKNOWN_TEXT,
+                "unit_cost": Decimal("0.00"), "list_price": Decimal("0.00")}
     return {"customer_sk": -1, "customer_code": "N/A", "gender": NOT_INFORMED, "age": None,
             "customer_type": UNKNOWN_TEXT, "city": UNKNOWN_TEXT, "province": UNKNOWN_TEXT}

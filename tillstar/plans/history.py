@@ -17,6 +17,7 @@ folder, which also pins their results if executors are lost.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
@@ -34,16 +35,34 @@ STATUS_OK = "EXITO"
 STATUS_FAILED = "ERROR"
 
 
+@dataclass
+class StoredState:
+    """What a stored warehouse contributes to loading further deliveries.
+
+    ``versions`` per dimension (loader columns, unknown members excluded),
+    ``key_maps`` entries (source_id, business_key, batch_id) per map,
+    ``fact_lines`` in fact-row vocabulary (origin delivery as ``batch_id``) and the
+    number of distinct stored tickets.
+    """
+    versions: dict[str, DataFrame]
+    key_maps: dict[str, DataFrame]
+    fact_lines: DataFrame
+    stored_tickets: int
+
+
 class WarehouseHistory:
     """What loading every delivery in ``clean`` in order produces.
 
     ``initial_batch`` is the delivery that builds the star; every later one is
-    applied incrementally.
+    applied incrementally. With ``stored`` the deliveries are applied on top of a
+    stored warehouse instead of an empty one.
     """
 
-    def __init__(self, clean: CleanBatches, initial_batch: int = 1):
+    def __init__(self, clean: CleanBatches, initial_batch: int = 1,
+                 stored: StoredState | None = None):
         self.clean = clean
         self.initial_batch = initial_batch
+        self.stored = stored
         self._tables: dict[str, DataFrame] = {}
 
     def clean_table(self, name: str) -> DataFrame:
@@ -74,10 +93,14 @@ class WarehouseHistory:
 
     @cached_property
     def key_map_entries(self) -> dict[str, DataFrame]:
-        return {"customer": facts.key_map_entries(self.clean_table("clean_customers"),
-                                                  "customer_id", "customer_code"),
-                "product": facts.key_map_entries(self.clean_table("clean_products"),
-                                                 "product_id", "sku")}
+        out = {"customer": facts.key_map_entries(self.clean_table("clean_customers"),
+                                                 "customer_id", "customer_code"),
+               "product": facts.key_map_entries(self.clean_table("clean_products"),
+                                                "product_id", "sku")}
+        if self.stored is not None:
+            out = {k: self.stored.key_maps[k].select("source_id", "batch_id", "business_key")
+                   .unionByName(v) for k, v in out.items()}
+        return out
 
     @cached_property
     def key_map_intervals(self) -> dict[str, DataFrame]:
@@ -116,7 +139,8 @@ class WarehouseHistory:
 
     @cached_property
     def classified(self) -> DataFrame:
-        return materialize(cdc.classify(self.fact_rows))
+        stored = self.stored.fact_lines if self.stored is not None else None
+        return materialize(cdc.classify(self.fact_rows, stored))
 
     def delta_classified(self) -> DataFrame:
         return self.classified.where(F.col("batch_id") > self.initial_batch)
@@ -130,7 +154,9 @@ class WarehouseHistory:
         (order_id, order_detail_id) order.
         """
         stored = self.classified.where(F.col("action").isin("insert", "append"))
-        return assign_surrogate_keys(stored, cdc.ROW_ID, "sale_sk")
+        return assign_surrogate_keys(stored, cdc.ROW_ID, "sale_sk", start=self.sale_sk_base)
+
+    sale_sk_base = 0
 
     @cached_property
     def final_fact(self) -> DataFrame:
@@ -162,6 +188,12 @@ class WarehouseHistory:
         w = Window.partitionBy("ticket").orderBy("batch_id").rowsBetween(
             Window.unboundedPreceding, -1)
         # Per ticket at most one row per delivery: the window is bounded by the calendar.
+        if self.stored is not None:
+            prior = (self.stored.fact_lines.join(per_ticket_batch.select("ticket").distinct(),
+                                                 "ticket", "left_semi")
+                     .groupBy("ticket").agg(F.count(F.lit(1)).alias("_added"))
+                     .withColumn("batch_id", F.lit(0).cast("long")))
+            adds = adds.unionByName(prior)
         timeline = (per_ticket_batch.join(adds, ["ticket", "batch_id"], "full")
                     .withColumn("stored_lines", F.coalesce(F.sum("_added").over(w), F.lit(0))))
         return (timeline.where(F.col("first_batch").isNotNull())
@@ -186,14 +218,16 @@ class WarehouseHistory:
             F.count_if(F.col("action") == "append").alias("appended_lines"),
             F.count_if(F.col("action") == "unchanged").alias("unchanged_lines"),
             F.count_distinct(F.when(F.col("batch_id") > F.col("first_batch"), F.col("ticket"))).alias("_known"))
-        firsts = (self.classified.groupBy("ticket").agg(F.min("batch_id").alias("batch_id"))
+        firsts = (self.classified.where(F.col("batch_id") == F.col("first_batch"))
+                  .groupBy("ticket").agg(F.min("batch_id").alias("batch_id"))
                   .groupBy("batch_id").agg(F.count(F.lit(1)).alias("_new")))
         batches = self.delta_batches()
         # Tickets stored before delivery b are the new tickets of all earlier deliveries:
         # a running sum over a table with one row per delivery.
         w = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+        already = self.stored.stored_tickets if self.stored is not None else 0
         stored_before = (firsts.join(batches, "batch_id", "full")
-                         .withColumn("_stored", F.coalesce(F.sum("_new").over(w), F.lit(0)))
+                         .withColumn("_stored", F.coalesce(F.sum("_new").over(w), F.lit(0)) + F.lit(already))
                          .select("batch_id", "_stored"))
         out = batches.join(per, "batch_id", "left").join(stored_before, "batch_id", "left")
         zero = F.lit(0).cast("long")
@@ -283,7 +317,8 @@ class _LazyVersions:
         if dimension not in self._built:
             h = self._history
             spec = dimensions.SPECS[dimension]
-            v = dimensions.versions(h.dimension_rows(dimension), spec, h.initial_batch)
+            stored = h.stored.versions[dimension] if h.stored is not None else None
+            v = dimensions.versions(h.dimension_rows(dimension), spec, h.initial_batch, stored)
             self._built[dimension] = materialize(v)
         return self._built[dimension]
 
@@ -341,7 +376,7 @@ def absent_tickets(history: WarehouseHistory, limit: int = 10) -> DataFrame:
 
 
 def fact_changelog(history: WarehouseHistory, log_absent: bool = False,
-                   job: str = INCREMENTAL_JOB) -> DataFrame:
+                   job: str = INCREMENTAL_JOB, first_id: int = 0) -> DataFrame:
     """Change log rows of every delta delivery, with increasing change ids.
 
     One INSERT per new ticket (hash of its first line), one UPDATE per changed line,
@@ -371,7 +406,8 @@ def fact_changelog(history: WarehouseHistory, log_absent: bool = False,
             F.lit("ticket ausente en el lote (informativo)").alias("detail"),
             F.lit(3).alias("_kind"))
         rows = rows.unionByName(dels)
-    keyed = assign_surrogate_keys(rows, ["batch_id", "_kind", "ticket", "line_seq"], "change_id")
+    keyed = assign_surrogate_keys(rows, ["batch_id", "_kind", "ticket", "line_seq"], "change_id",
+                                  start=first_id)
     return keyed.select("change_id", "batch_id", "ticket", "change_type",
                         run_time("batch_id").alias("changed_at"), "old_hash", "new_hash",
                         F.lit(job).alias("job"), "detail")
