@@ -15,6 +15,7 @@ from .operators import quality, reports
 from .operators.keys import assign_surrogate_keys
 from .plans.clean import CleanBatches
 from .plans.history import WarehouseHistory
+from .plans.loader import WarehouseLoader
 from .sources.feeds import CLEANED_FEEDS, read_feed, read_feeds
 
 
@@ -953,3 +954,68 @@ SELECT b.batch_id, f.feed, CASE WHEN coalesce(c.n, 0) > 0 THEN 'loaded' ELSE 'sk
 FROM (SELECT DISTINCT batch_id FROM counts) b CROSS JOIN feeds f
 LEFT JOIN counts c ON c.batch_id = b.batch_id AND c.feed = f.feed
 """
+
+
+# ---- the stored warehouse: loading, reset, restart and its guarantees -----------------
+
+_WAREHOUSES: dict[tuple, WarehouseLoader] = {}
+ALL_DELIVERIES = 1_000_000
+
+
+def loaded_warehouse(spark: SparkSession, root: str) -> WarehouseLoader:
+    """A stored warehouse with every delivery loaded, built once per session and feed state.
+
+    It lives in a fresh folder under the shared checkpoint folder. The deltas are
+    applied in one run (the history is set-based, so one run over many deliveries
+    is one set of joins rather than one job chain per delivery).
+    """
+    from .sources.feeds import feeds_signature
+    key = (spark.sparkContext.applicationId, feeds_signature(spark, root, CLEANED_FEEDS))
+    if key not in _WAREHOUSES:
+        loader = WarehouseLoader(spark, root, _work_dir(spark, "warehouse"))
+        loader.load(per_run=ALL_DELIVERIES)
+        _WAREHOUSES.clear()
+        _WAREHOUSES[key] = loader
+    return _WAREHOUSES[key]
+
+
+def star_schema_reset(spark: SparkSession, root: str) -> DataFrame:
+    """Load every delivery into a new warehouse, then reset it twice; row counts per table.
+
+    The seven star and key-map tables come back empty with their schemas; the change
+    log and run log keep their rows. The second reset must report what the first did.
+    """
+    loader = WarehouseLoader(spark, root, _work_dir(spark, "reset"))
+    loader.load(per_run=ALL_DELIVERIES)
+    first = loader.reset().collect()
+    second = loader.reset()
+    if sorted(first) != sorted(second.collect()):
+        raise RuntimeError("resetting twice changed the warehouse")
+    return second
+
+
+def restart_after_failure(spark: SparkSession, root: str, stop_after_writes: int = 7,
+                          runs: int = 3) -> DataFrame:
+    """Load with a crash part-way through a run's writes, restart, and return the final fact.
+
+    The initial delivery is loaded, then the deltas in ``runs`` runs; the first delta
+    run is interrupted after ``stop_after_writes`` table writes. Starting the load
+    again publishes what that run had staged (or redoes it when its staging was
+    incomplete) and continues, so the result equals an uninterrupted load.
+    """
+    loader = WarehouseLoader(spark, root, _work_dir(spark, "restart"))
+    deliveries = loader.delivered_batches()
+    loader.load(batches=[loader.initial_batch])
+    per_run = max(1, -(-(len(deliveries) - 1) // runs))
+    try:
+        loader.load(per_run=per_run, stop_after_writes=stop_after_writes)
+    except InterruptedError:
+        pass
+    loader.load(per_run=per_run)
+    return loader.fact_by_business_keys()
+
+
+def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of violated warehouse guarantees after loading every delivery; all zero when sound."""
+    from .operators.constraints import check_warehouse
+    return check_warehouse(loaded_warehouse(spark, root).store.read)

@@ -38,6 +38,7 @@ SK = {"store": "store_sk", "product": "product_sk", "customer": "customer_sk"}
 DIM_TABLE = {"store": "dim_store", "product": "dim_product", "customer": "dim_customer"}
 KEYS = {"store": "store_id", "product": "sku", "customer": "customer_code"}
 MAX_MESSAGE = 4000
+GENERATION_SCHEMA = "generation int, reset_after_run_id bigint"
 
 
 class WarehouseLoader:
@@ -55,17 +56,25 @@ class WarehouseLoader:
     def reset(self) -> DataFrame:
         """Empty the star, key-map and loader-state tables; create the logs if missing.
 
-        The change log and run log keep their rows. Repeatable. Returns the row
-        count of each warehouse table after the reset.
+        The change log and run log keep their rows. Repeatable. A reset starts a new
+        load generation: deliveries logged before it count as not loaded, and runs
+        staged before it are never published. Returns the row count of each
+        warehouse table after the reset.
         """
+        for table in LOGS:
+            self.store.create_if_missing(table)
+        generation, _ = self._generation()
+        last_run = self.store.read("run_log").agg(F.max("run_id")).first()[0] or 0
+        self.spark.createDataFrame([(generation + 1, last_run)], GENERATION_SCHEMA).write.mode(
+            "overwrite").parquet(self._generation_path())
         for table in STAR_TABLES + STATE:
             empty = self.spark.createDataFrame([], STORE_SCHEMAS[table])
-            writer = empty.write.mode("overwrite")
+            # Static overwrite: an empty frame must replace every partition, which a
+            # dynamic partition overwrite (the session default) would leave in place.
+            writer = empty.write.mode("overwrite").option("partitionOverwriteMode", "static")
             if PARTITIONS.get(table):
                 writer = writer.partitionBy(PARTITIONS[table])
             writer.parquet(self.store.path(table))
-        for table in LOGS:
-            self.store.create_if_missing(table)
         counts = [(t, self.store.read(t).count()) for t in STAR_TABLES + LOGS]
         return self.spark.createDataFrame(counts, "table_name string, rows bigint")
 
@@ -78,18 +87,31 @@ class WarehouseLoader:
             ids = part if ids is None else ids.unionByName(part)
         return sorted(r[0] for r in ids.distinct().collect())
 
+    def _generation_path(self) -> str:
+        return f"{self.store.root}/_loader/generation"
+
+    def _generation(self) -> tuple[int, int]:
+        """The current load generation and the last run id logged before it began."""
+        if not self.store.exists(self._generation_path()):
+            return 0, 0
+        row = self.spark.read.schema(GENERATION_SCHEMA).parquet(self._generation_path()).first()
+        return (row[0], row[1]) if row else (0, 0)
+
     def logged_batches(self) -> set[int]:
-        log = self.store.read("run_log").where(F.col("status") == STATUS_OK)
+        """Deliveries with a successful run-log row in the current generation."""
+        _, since = self._generation()
+        log = self.store.read("run_log").where((F.col("status") == STATUS_OK) & (F.col("run_id") > since))
         return {r[0] for r in log.select("batch_id").distinct().collect()}
 
     # ---- loading ----------------------------------------------------------------------
 
     def load(self, batches: list[int] | None = None, per_run: int = 1,
-             stop_after_moves: int | None = None) -> list[int]:
+             stop_after_writes: int | None = None) -> list[int]:
         """Apply every pending delivery in order, ``per_run`` deliveries per run.
 
-        Returns the deliveries applied. ``stop_after_moves`` stops the first run
-        part-way through publishing (to exercise restarts).
+        Returns the deliveries applied. ``stop_after_writes`` interrupts the first
+        run after that many of its table writes (staged tables, the staging marker,
+        then published tables or partitions), as a crash would.
         """
         self._finish_staged_runs()
         done = self.logged_batches()
@@ -104,20 +126,22 @@ class WarehouseLoader:
         for run_batches in runs:
             if not run_batches:
                 continue
-            self._run(run_batches, stop_after_moves)
-            stop_after_moves = None
+            self._run(run_batches, stop_after_writes)
+            stop_after_writes = None
             applied += run_batches
         return applied
 
     def _run_name(self, batches: list[int]) -> str:
-        return f"run-{batches[0]:06d}-{batches[-1]:06d}"
+        generation, _ = self._generation()
+        return f"g{generation:05d}-run-{batches[0]:06d}-{batches[-1]:06d}"
 
     def _finish_staged_runs(self) -> None:
         done = self.logged_batches()
+        prefix = self._run_name([0])[:len("g00000-")]
         for run in sorted(self.store._children(f"{self.store.root}/_staging")):
-            if not self.store.is_staged(run):
+            if not run.startswith(prefix) or not self.store.is_staged(run):
                 continue
-            first, last = (int(x) for x in run.split("-")[1:3])
+            first, last = (int(x) for x in run.split("-")[2:4])
             batches = [b for b in range(first, last + 1)]
             staged_batches = self._staged_batches(run) or batches
             if all(b in done for b in staged_batches):
@@ -131,18 +155,24 @@ class WarehouseLoader:
             return []
         return [r[0] for r in self.spark.read.parquet(path).collect()]
 
-    def _run(self, batches: list[int], stop_after_moves: int | None) -> None:
-        run = self._run_name(batches)
+    def _run(self, batches: list[int], stop_after_writes: int | None) -> None:
         try:
             if batches[0] == self.initial_batch:
                 self.reset()
+            run = self._run_name(batches)
             outputs = self._compute(batches)
+            writes = 0
             for table, df in outputs.items():
+                _maybe_stop(run, writes, stop_after_writes)
                 self.store.stage(run, table, df)
+                writes += 1
             self.spark.createDataFrame([(b,) for b in batches], "batch_id bigint").write.mode(
                 "overwrite").parquet(f"{self.store.staging_path(run)}/_run_batches")
+            _maybe_stop(run, writes, stop_after_writes)
             self.store.mark_staged(run, ",".join(map(str, batches)))
-            self.store.publish(run, stop_after=stop_after_moves)
+            writes += 1
+            left = None if stop_after_writes is None else max(stop_after_writes - writes, 0)
+            self.store.publish(run, stop_after=left)
             self._log_success(run, batches)
         except BaseException as err:
             self._log_failure(batches, err)
@@ -324,6 +354,11 @@ class WarehouseLoader:
                         "last_updated")
 
 
+def _maybe_stop(run: str, writes: int, stop_after: int | None) -> None:
+    if stop_after is not None and writes >= stop_after:
+        raise InterruptedError(f"run {run} stopped after {writes} writes")
+
+
 def _by_batch():
     from pyspark.sql import Window
     # Ranks the few run-log rows of one run.
