@@ -1019,3 +1019,14 @@ def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
     """Counts of violated warehouse guarantees after loading every delivery; all zero when sound."""
     from .operators.constraints import check_warehouse
     return check_warehouse(loaded_warehouse(spark, root).store.read)
+
+
+# ---- learned gender ---------------------------------------------------------------------
+
+def gender_from_name_model(spark: SparkSession, root: str) -> DataFrame:
+    """Gender per customer row from a first-name model trained on the delivered codes,
+    used where the fixed dictionary has no entry."""
+    from .operators import gender_model
+    customers = read_feed(spark, root, "customers")
+    model = gender_model.train(gender_model.labelled(customers))
+    return gender_model.resolve_with_model(customers, model)
