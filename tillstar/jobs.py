@@ -1030,3 +1030,10 @@ def gender_from_name_model(spark: SparkSession, root: str) -> DataFrame:
     customers = read_feed(spark, root, "customers")
     model = gender_model.train(gender_model.labelled(customers))
     return gender_model.resolve_with_model(customers, model)
+
+
+def duplicate_customer_matcher(spark: SparkSession, root: str) -> DataFrame:
+    """Customers scored against the lowest id sharing their folded name and province,
+    across every delivery; duplicates are flagged at the score threshold."""
+    from .operators.matching import match_duplicates
+    return match_duplicates(read_feed(spark, root, "customers"))
