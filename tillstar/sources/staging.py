@@ -57,8 +57,10 @@ def stage_feeds(spark: SparkSession, feeds: dict[str, DataFrame], staging_root:
         path = os.path.join(staging_root, f"stg_{feed}")
         try:
             staged = as_staged(feeds[feed], feed)
-            # One writer per delivery: a file per partition, not one per task and delivery.
-            (staged.repartition("batch_id").write.mode("overwrite")
+            # Rebalance on the delivery: few files per delivery, while AQE splits a
+            # delivery larger than the advisory size (the initial extract holds about
+            # half of all sales) over several writers instead of one task.
+            (staged.hint("rebalance", "batch_id").write.mode("overwrite")
              .partitionBy("batch_id").parquet(path))
             counts = (spark.read.schema(staging_schema(feed)).parquet(path)
                       .groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))

@@ -126,7 +126,9 @@ class ParquetWarehouse:
         part = PARTITIONS.get(table)
         df = df.select(*[f.name for f in STORE_SCHEMAS[table].fields])
         if part:
-            df.repartition(part).write.mode("overwrite").partitionBy(part).parquet(target)
+            # Rebalance, not repartition: a month or delivery larger than the advisory
+            # partition size is split over several writers by AQE.
+            df.hint("rebalance", part).write.mode("overwrite").partitionBy(part).parquet(target)
         else:
             df.write.mode("overwrite").parquet(target)
 
@@ -169,7 +171,7 @@ class ParquetWarehouse:
     def append(self, table: str, df: DataFrame) -> None:
         """Append rows to a partitioned log table (new files only)."""
         part = PARTITIONS[table]
-        (df.select(*[f.name for f in STORE_SCHEMAS[table].fields]).repartition(part)
+        (df.select(*[f.name for f in STORE_SCHEMAS[table].fields]).hint("rebalance", part)
          .write.mode("append").partitionBy(part).parquet(self.path(table)))
 
     def create_if_missing(self, table: str) -> None:
