@@ -1037,3 +1037,10 @@ def duplicate_customer_matcher(spark: SparkSession, root: str) -> DataFrame:
     across every delivery; duplicates are flagged at the score threshold."""
     from .operators.matching import match_duplicates
     return match_duplicates(read_feed(spark, root, "customers"))
+
+
+def replay_loaded_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Per delta delivery, what re-applying it right after its load changes: all zero
+    when loading is idempotent."""
+    from .plans.replay import replay_effects
+    return replay_effects(read_feeds(spark, root, CLEANED_FEEDS))
