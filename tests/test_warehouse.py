@@ -97,7 +97,7 @@ def test_restart_finishes_like_an_uninterrupted_load(spark, root, stop_after_wri
     loader = WarehouseLoader(spark, root, _fresh(spark, "restart"))
     deliveries = loader.delivered_batches()
     loader.load(batches=[1])
-    per_run = len(deliveries)
+    per_run = len(deliveries) // 2
     with pytest.raises(InterruptedError):
         loader.load(per_run=per_run, stop_after_writes=stop_after_writes)
     loader.load(per_run=per_run)
@@ -111,3 +111,12 @@ def test_restart_finishes_like_an_uninterrupted_load(spark, root, stop_after_wri
     assert changes.select("change_id").distinct().count() == changes.count()
     assert changes.count() == jobs.fact_changelog(spark, root).where(
         F.col("change_type") != "DELETE").count()
+    stats = loader.store.read("fact_stats").first()
+    assert stats["stored_tickets"] == loader.store.read("fact_sales").select("ticket").distinct().count()
+
+
+def test_running_ticket_count_matches_the_fact(spark, root):
+    loader = jobs.loaded_warehouse(spark, root)
+    stats = loader.store.read("fact_stats").collect()
+    assert len(stats) == 1
+    assert stats[0]["stored_tickets"] == loader.store.read("fact_sales").select("ticket").distinct().count()

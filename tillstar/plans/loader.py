@@ -220,7 +220,9 @@ class WarehouseLoader:
         lines = fact.select("ticket", "line_seq", "dup", F.col("origin_batch").alias("batch_id"),
                             "store_id", "store_valid_from", "sku", "product_valid_from",
                             "customer_code", "customer_valid_from", "row_hash", "net_amount")
-        tickets = fact.select("ticket").distinct().count()
+        stats = self.store.read("fact_stats").first()
+        # A warehouse written without the running count falls back to counting once.
+        tickets = stats[0] if stats is not None else fact.select("ticket").distinct().count()
         return StoredState(versions=versions, key_maps=maps, fact_lines=lines, stored_tickets=tickets)
 
     def _compute(self, batches: list[int]) -> dict[str, DataFrame]:
@@ -261,11 +263,22 @@ class WarehouseLoader:
             out["orphan_records"] = quality.orphans(h.clean_table("clean_orders"),
                                                     h.clean_table("clean_order_lines"))
         out["rejected_records"] = clean.quarantine()
+        out["fact_stats"] = self._fact_stats(h, state)
         run = self._run_name(batches)
         self._counts(h, state, batches).write.mode("overwrite").parquet(
             f"{self.store.staging_path(run)}/_run_counts")
         return out
 
+    def _fact_stats(self, h: WarehouseHistory, state) -> DataFrame:
+        """Distinct stored tickets after the run: those before it plus the run's new ones."""
+        before = F.lit(state.stored_tickets if state is not None else 0).cast("long")
+        new = h.cdc_counts().agg(F.coalesce(F.sum("new_tickets"), F.lit(0)).alias("n"))
+        if state is None:
+            initial = h.fact_rows.where(F.col("batch_id") == self.initial_batch).agg(
+                F.count_distinct("ticket").alias("i"))
+            new = new.crossJoin(initial).select((F.col("n") + F.col("i")).alias("n"))
+        return new.select((before + F.col("n")).cast("long").alias("stored_tickets"))
+
     @staticmethod
     def _latest(new: DataFrame, stored: DataFrame | None, key: str, cols: list[str]) -> DataFrame:
         rows = new.select(key, "batch_id", *cols)

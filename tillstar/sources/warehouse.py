@@ -48,6 +48,8 @@ STORE_SCHEMAS: dict[str, T.StructType] = {
                                    T.StructField("batch_id", T.LongType()),
                                    T.StructField("by_weight", T.BooleanType()),
                                    T.StructField("has_unit", T.BooleanType())]),
+    # Running count of distinct stored tickets, so a run never counts the whole fact.
+    "fact_stats": T.StructType([T.StructField("stored_tickets", T.LongType())]),
     "fact_changelog": WAREHOUSE_SCHEMAS["fact_changelog"],
     "run_log": WAREHOUSE_SCHEMAS["run_log"],
     "rejected_records": T.StructType([
@@ -66,7 +68,7 @@ PARTITIONS = {"fact_sales": "month", "fact_changelog": "batch_id", "run_log": "b
 
 STAR = ["dim_date", "dim_store", "dim_product", "dim_customer", "fact_sales",
         "customer_key_map", "product_key_map"]
-STATE = ["survivor_map", "product_units"]
+STATE = ["survivor_map", "product_units", "fact_stats"]
 LOGS = ["fact_changelog", "run_log"]
 QUARANTINE = ["rejected_records", "orphan_records"]
 
