@@ -1,9 +1,9 @@
 """The warehouse's declared guarantees, checked as data.
 
-Every rule is one aggregate over one table (or one join of the fact with a
-dimension's keys), so checking a large warehouse is a handful of scans and
-shuffles, all evaluated in a single Spark job per rule group; nothing is
-collected but the counts.
+Every rule is an aggregate over one table; the fact's row rules share one
+aggregate and its four foreign keys one pass of left joins, so checking a large
+warehouse is a handful of scans and shuffles. Nothing is collected but the
+counts.
 """
 
 from __future__ import annotations
@@ -50,12 +50,6 @@ def unique_sk(table: str, df: DataFrame) -> DataFrame:
         F.lit(table).alias("table_name"), F.lit("unique_sk").alias("rule"), "violations")
 
 
-def foreign_key(rule: str, fact: DataFrame, column: str, dim: DataFrame) -> DataFrame:
-    """Fact rows whose key matches no dimension row (a left anti join)."""
-    keys = dim.select(F.col(column)).distinct()
-    return _count("fact_sales", rule, fact.select(column).join(keys, column, "left_anti"))
-
-
 def one_current_version(table: str, df: DataFrame) -> DataFrame:
     """Business keys without exactly one current version."""
     key = VERSIONED[table]
@@ -80,19 +74,48 @@ def no_overlap(table: str, df: DataFrame) -> DataFrame:
     return _count(table, "no_overlap", bad)
 
 
+def _rows_of(table: str, counts: DataFrame, rules: list[str]) -> DataFrame:
+    """One-row ``counts`` (a column per rule) as (table_name, rule, violations) rows."""
+    pairs = F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).cast("long").alias("violations"))
+                      for r in rules])
+    return counts.select(F.explode(pairs).alias("p")).select(
+        F.lit(table).alias("table_name"), "p.rule", "p.violations")
+
+
+def fact_row_rules(fact: DataFrame) -> DataFrame:
+    """not_null and quantity_positive on the fact in one aggregate (one scan)."""
+    cols = [f.name for f in WAREHOUSE_SCHEMAS["fact_sales"].fields if f.name not in NULLABLE]
+    any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
+    counts = fact.agg(F.count_if(any_null).alias("not_null"),
+                      F.count_if(F.col("quantity").isNull() | (F.col("quantity") <= 0)).alias("quantity_positive"))
+    return _rows_of("fact_sales", counts, ["not_null", "quantity_positive"])
+
+
+def fact_foreign_keys(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """The four foreign-key rules in one pass: the fact's keys left-joined to each
+    dimension's distinct keys, then one aggregate counting the misses."""
+    keyed = fact.select(*[col for col, _ in FOREIGN_KEYS.values()])
+    for rule, (col, dim) in FOREIGN_KEYS.items():
+        keys = dims[dim].select(F.col(col).alias(f"_{rule}")).distinct()
+        keyed = keyed.join(keys, keyed[col] == keys[f"_{rule}"], "left")
+    counts = keyed.agg(*[F.count_if(F.col(f"_{rule}").isNull()).alias(rule) for rule in FOREIGN_KEYS])
+    return _rows_of("fact_sales", counts, list(FOREIGN_KEYS))
+
+
 def check_warehouse(read: Callable[[str], DataFrame]) -> DataFrame:
     """One row per (table, rule) with the number of violations; all zero when sound.
 
-    ``read`` returns a warehouse table by name.
+    ``read`` returns a warehouse table by name. The fact, the largest table, is
+    read three times: once for its row rules, once for its key's uniqueness and
+    once for its foreign keys.
     """
     tables = {t: read(t) for t in NOT_NULL_TABLES}
-    parts = [not_null(t, tables[t]) for t in NOT_NULL_TABLES]
+    parts = [not_null(t, tables[t]) for t in NOT_NULL_TABLES if t != "fact_sales"]
+    fact = tables["fact_sales"]
+    parts.append(fact_row_rules(fact))
     parts += [unique_sk(t, tables[t]) for t in ["dim_store", "dim_product", "dim_customer",
                                                  "dim_date", "fact_sales"]]
-    fact = tables["fact_sales"]
-    parts += [foreign_key(rule, fact, col, tables[dim]) for rule, (col, dim) in FOREIGN_KEYS.items()]
-    parts.append(_count("fact_sales", "quantity_positive",
-                        fact.where(F.col("quantity").isNull() | (F.col("quantity") <= 0))))
+    parts.append(fact_foreign_keys(fact, tables))
     log = tables["fact_changelog"]
     parts.append(_count("fact_changelog", "change_type_domain",
                         log.where(~F.coalesce(F.col("change_type").isin(CHANGE_TYPES), F.lit(False)))))
