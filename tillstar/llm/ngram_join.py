@@ -7,16 +7,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.llm.components import connected_components
-from tillstar.llm.tables import collect_counts, count_rows, identified, keep_rows, sum_tables, table
+from tillstar.llm.tables import collect_counts, count_rows, identified, keep_rows, stored, sum_tables, table
 from tillstar.llm.words import shingle_sets
-from tillstar.session import materialize
 
 SHINGLE_WORDS = 5
 PERCENT = 80  # two documents link from this Jaccard similarity on
+NEIGHBOURS = 3  # in each column, that a set is compared with before the others
 FREQUENCY_BITS = 18  # n-grams are counted in 2 ** FREQUENCY_BITS buckets
 
 
@@ -24,6 +24,17 @@ def _set_id(shingles: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
+def _short(shingles: np.ndarray) -> bytes:
+    """The hashes cut to 40 bits, which is ample for comparing two sets, for the way between tasks."""
+    return shingles.view(np.uint8).reshape(-1, 8)[:, 3:].tobytes()
+
+
+def _long(short: pa.Buffer) -> np.ndarray:
+    shingles = np.zeros((len(short) // 5, 8), np.uint8)
+    shingles[:, 3:] = np.frombuffer(short, np.uint8).reshape(-1, 5)
+    return shingles.view(np.uint64).ravel()
+
+
 def _sets(docs: DataFrame, size: int) -> DataFrame:
     """``doc_id``, ``set_id`` and ``n_shingles`` of each document. Equal sets have equal ids."""
 
@@ -56,7 +67,10 @@ def _frequencies(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def _incidence(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The cells of the document by n-gram matrix that any link must show in: ``gram``, ``set_id``, ``n``.
+    """The cells of the document by n-gram matrix that any link must show in.
+
+    Returns ``gram``, ``set_id``, ``n`` (size of the set) and ``place``, the n-gram's place
+    in the order below.
 
     Sets of n and at most n n-grams that link share at least ``percent`` of n. So when all
     n-grams are put in one order, they share one among the first n - percent of n + 1 of
@@ -68,7 +82,7 @@ def _incidence(docs: DataFrame, size: int, percent: int) -> DataFrame:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: set[int] = set()
         for batch in batches:
-            grams, ids, sizes = [np.zeros(0, np.uint64)], [], []
+            grams, ids, sizes, places = [np.zeros(0, np.uint64)], [], [], [np.zeros(0, np.int32)]
             for shingles in shingle_sets(batch.column(1), size):
                 set_id, n = _set_id(shingles), len(shingles)
                 if not n or set_id in known:
@@ -79,25 +93,23 @@ def _incidence(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 grams.append(shingles[order[:first]])
                 ids.append(set_id)
                 sizes.append(n)
+                places.append(np.arange(first, dtype=np.int32))
             repeat = [len(g) for g in grams[1:]]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(grams).view(np.int64)), pa.array(np.repeat(np.array(ids, np.int64), repeat)),
-                 pa.array(np.repeat(np.array(sizes, np.int32), repeat))], ["gram", "set_id", "n"])
+                 pa.array(np.repeat(np.array(sizes, np.int32), repeat)), pa.array(np.concatenate(places))],
+                ["gram", "set_id", "n", "place"])
 
-    return docs.mapInArrow(write, "gram long, set_id long, n int")
+    return docs.mapInArrow(write, "gram long, set_id long, n int, place int")
 
 
 def _shared_columns(incidence: DataFrame) -> DataFrame:
-    """Cells of the columns that several sets have, each with the cell before it in the column.
-
-    Within a column the sets are in an order drawn by the n-gram, so the cells before
-    those of one set belong to different sets in different columns.
-    """
+    """Cells of the columns that several sets have."""
 
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, written = np.zeros((3, 0), np.int64), True  # the last cell so far, and whether it was written
+        last, written = np.zeros((4, 0), np.int64), True  # the last cell so far, and whether it was written
         for batch in batches:
-            new = np.stack([batch.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in range(3)])
+            new = np.stack([batch.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in range(4)])
             cells = np.concatenate([last, new], axis=1)
             fresh = np.ones(cells.shape[1], bool)
             fresh[1:] = (cells[:2, 1:] != cells[:2, :-1]).any(axis=0)  # tasks may have written copies of a set
@@ -110,35 +122,64 @@ def _shared_columns(incidence: DataFrame) -> DataFrame:
             if cells.shape[1] > last.shape[1]:
                 written = bool(write[-1])
             last = cells[:, -1:]
-            before, same = np.roll(cells, 1, axis=1)[1:, write], same[:-1][write]
-            yield pa.RecordBatch.from_arrays(
-                [*map(pa.array, cells[:, write]), *(pa.array(x, mask=~same) for x in before)],
-                ["gram", "set_id", "n", "before", "before_n"])
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, cells[:, write])), ["gram", "set_id", "n", "place"])
+
+    return (incidence.repartition("gram").sortWithinPartitions("gram", "set_id")
+            .mapInArrow(stream, "gram long, set_id long, n long, place long"))
 
-    drawn = F.xxhash64("gram", "set_id")
-    return (incidence.repartition("gram").sortWithinPartitions("gram", drawn, "set_id")
-            .mapInArrow(stream, "gram long, set_id long, n long, before long, before_n long"))
 
+def _neighbours(cells: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of sets that are close in a column, for the columns of each set.
 
-def _sizes_allow(a: Column, b: Column, percent: int) -> Column:
-    """Whether sets of these sizes can reach the similarity at all."""
-    return F.least(a, b) * 100 >= F.greatest(a, b) * percent
+    Within a column the sets are in an order drawn by its n-gram, so a set has different
+    neighbours in each of its columns. Each is also paired with the sets that have the
+    fewest rarer n-grams: in a group of near copies, those are the least altered ones.
+    """
+    drawn = Window.partitionBy("gram").orderBy(F.xxhash64("gram", "set_id"), "set_id")
+    by_place = Window.partitionBy("gram").orderBy("place", "set_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cell = F.struct("set_id", "n", "place")
+    before = F.array(*(F.lag(cell, i).over(drawn) for i in range(1, NEIGHBOURS + 1)),
+                     *(F.nth_value(cell, i).over(by_place) for i in range(1, NEIGHBOURS + 1)))
+    return (cells.withColumn("before", before).withColumn("before", F.explode("before"))
+            .where(_can_link(F.col("n"), F.col("place"), F.col("before.n"), F.col("before.place"), percent))
+            .where("set_id <> before.set_id")
+            .select(F.least("set_id", "before.set_id").alias("a"), F.greatest("set_id", "before.set_id").alias("b"))
+            .distinct())
+
+
+def _can_link(n: Column, place: Column, other_n: Column, other_place: Column, percent: int) -> Column:
+    """Whether two sets can reach the similarity if this is the first n-gram that they share.
+
+    They then share at most what each has from this place on. Every link passes at its
+    first common n-gram.
+    """
+    return F.least(n - place, other_n - other_place) * (100 + percent) >= (n + other_n) * percent
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, classes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose sets reach the similarity, by counting their common n-grams."""
 
+    def write_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = list(shingle_sets(batch.column(1), size))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(map(_set_id, found)), pa.int64()), pa.array(list(map(_short, found)), pa.binary())],
+                ["set_id", "shingles"])
+
     def overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for pair in zip(batch.column(2), batch.column(3), strict=True):
-                both = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in pair]))
+                both = np.sort(np.concatenate([_long(x.as_buffer()) for x in pair]))
                 common = int((both[1:] == both[:-1]).sum())
                 keep.append(100 * common >= percent * (len(both) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return (pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
-            .select("a", "b", "of_a", "of_b").mapInArrow(overlap, "a long, b long"))
+    met = classes.join(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "set_id", "left_semi")
+    sets = stored(keep_rows(texts, met).dropDuplicates(["doc_id"])
+                       .mapInArrow(write_sets, "set_id long, shingles binary"))
+    return stored(pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
+                       .select("a", "b", "of_a", "of_b").mapInArrow(overlap, "a long, b long"))
 
 
 def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -152,46 +193,35 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
     without a ``doc_id`` are left out; repeated rows of a ``doc_id`` give repeated rows.
 
     Documents with equal sets count as one. The others meet in the columns of the sparse
-    document by n-gram matrix. First each is compared with its neighbour in every column
+    document by n-gram matrix. First each is compared with a few neighbours in every column
     that it has, which joins almost all of a group of near copies without looking at all
     its pairs. Then every pair that shares a column but no component yet, and whose sizes
     allow a link, is compared too, so no link between components is missed. N-grams and
     sets are known by 64-bit hashes.
     """
     texts = identified(docs, "text").select(F.col("doc_id").cast("long"), "text")
-    members = materialize(_sets(texts, size))
+    members = stored(_sets(texts, size))
     classes = members.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    cells = materialize(_shared_columns(_incidence(texts, size, percent)))
-
-    def write_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = list(shingle_sets(batch.column(1), size))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(map(_set_id, found)), pa.int64()), pa.array([s.tobytes() for s in found], pa.binary())],
-                ["set_id", "shingles"])
-
-    met = classes.join(cells.select("set_id").distinct(), "set_id", "left_semi")
-    sets = materialize(keep_rows(texts, met).dropDuplicates(["doc_id"])
-                       .mapInArrow(write_sets, "set_id long, shingles binary"))
+    cells = stored(_shared_columns(_incidence(texts, size, percent)))
 
-    neighbours = cells.where(F.col("before").isNotNull() & _sizes_allow(F.col("n"), F.col("before_n"), percent))
-    pairs = neighbours.select(F.least("set_id", "before").alias("a"), F.greatest("set_id", "before").alias("b")).distinct()
-    links = materialize(_linked(pairs, sets, percent))
+    pairs = stored(_neighbours(cells, percent))
+    links = _linked(pairs, classes, texts, size, percent)
     joined = connected_components(links)
 
     # Columns in which several components still meet.
     grouped = (cells.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left")
-               .select("gram", "set_id", "n", F.coalesce("component", "set_id").alias("component")))
+               .select("gram", "set_id", "n", "place", F.coalesce("component", "set_id").alias("component")))
     largest = (grouped.groupBy("gram", "component").agg(F.count("*").alias("cells"))
                .groupBy("gram").agg(F.count("*").alias("components"), F.max_by("component", "cells").alias("largest"))
                .where("components > 1").select("gram", "largest"))
-    open_ = materialize(grouped.join(largest, "gram"))
+    open_ = stored(grouped.join(largest, "gram"))
     left, right = open_.where("component <> largest").alias("l"), open_.alias("r")
-    rest = (left.join(right, (F.col("l.gram") == F.col("r.gram")) & (F.col("l.component") != F.col("r.component"))
-                      & _sizes_allow(F.col("l.n"), F.col("r.n"), percent))
-            .select(F.least("l.set_id", "r.set_id").alias("a"), F.greatest("l.set_id", "r.set_id").alias("b")).distinct()
-            .join(pairs, ["a", "b"], "left_anti"))
-    joined = connected_components(links.union(_linked(rest, sets, percent)))
+    apart = F.col("l.component") != F.col("r.component")
+    possible = _can_link(F.col("l.n"), F.col("l.place"), F.col("r.n"), F.col("r.place"), percent)
+    rest = stored(left.join(right, (F.col("l.gram") == F.col("r.gram")) & apart & possible)
+                       .select(F.least("l.set_id", "r.set_id").alias("a"), F.greatest("l.set_id", "r.set_id").alias("b"))
+                       .distinct().join(pairs, ["a", "b"], "left_anti"))
+    joined = connected_components(links.union(_linked(rest, classes, texts, size, percent)))
 
     labelled = (classes.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left")
                 .select("set_id", "doc_id", F.coalesce("component", "set_id").alias("component")))
