@@ -9,9 +9,10 @@ from tillstar.session import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """The component of every node that has a link: ``node`` and ``component``, its smallest node.
+    """The component of every linked node: ``node`` and ``component``, the smallest node in it.
 
-    ``links`` has the columns ``a`` and ``b`` (long). Each turn first ties every node's
+    The smallest nodes themselves stand for their components and have no row. ``links``
+    has the columns ``a`` and ``b`` (long). Each turn first ties every node's
     larger neighbours to its smallest one, then every node and its smaller neighbours to
     the smallest of them, until each component is a star around its smallest node. The
     turns needed grow with the logarithm of the number of nodes, and a node with very many
