@@ -931,8 +931,9 @@ def _work_dir(spark: SparkSession, name: str) -> str:
 
 def stage_batch_feeds(spark: SparkSession, root: str) -> DataFrame:
     """Land every delivery's ten feeds as text staging tables and report per feed what landed."""
-    from .sources.staging import delivered_feeds, stage_feeds
-    return stage_feeds(spark, delivered_feeds(spark, root), _work_dir(spark, "staging"))
+    from .sources.feeds import read_feed
+    from .sources.staging import stage_feeds
+    return stage_feeds(spark, lambda feed: read_feed(spark, root, feed), _work_dir(spark, "staging"))
 
 
 STAGE_BATCH_FEEDS_SQL = """

@@ -161,37 +161,39 @@ def latest_survivor_map(survivor_map: DataFrame) -> DataFrame:
         F.max_by("survivor_id", "batch_id").alias("survivor_id"))
 
 
-def resolve_survivor_chains(mapping: DataFrame, max_rounds: int = 64) -> DataFrame:
+def resolve_survivor_chains(mapping: DataFrame) -> DataFrame:
     """Follow id -> survivor links to the final survivor by pointer doubling.
 
     Each round joins the map with itself, doubling the distance every pointer covers,
-    so a chain of length n resolves in log2(n) rounds; a round is a join of the
-    bounded id map, never a per-id loop on the driver. A loop without a self-map
-    resolves to its smallest id.
+    so a map of n ids is settled after log2(n) rounds unless it has loops; a round is a
+    join of the bounded id map, never a per-id loop on the driver. Every id whose links
+    lead into a loop resolves to the loop's smallest id. ``hops`` counts the links
+    followed to the final survivor.
     """
     from ..session import materialize
-    state = mapping.select("customer_id", F.col("survivor_id").alias("ptr"),
-                           F.when(F.col("customer_id") == F.col("survivor_id"), 0).otherwise(1).alias("hops"),
-                           F.least("customer_id", "survivor_id").alias("low"))
-    state = materialize(state)
-    for _ in range(max_rounds):
+    state = materialize(mapping.select(
+        "customer_id", F.col("survivor_id").alias("ptr"),
+        (F.col("customer_id") != F.col("survivor_id")).cast("int").alias("hops"),
+        F.least("customer_id", "survivor_id").alias("low")))
+    moving = True
+    # Pointers then reach further than there are ids: those still moving go round a loop.
+    for _ in range(state.count().bit_length() + 1):
         nxt = state.select(F.col("customer_id").alias("_id"), F.col("ptr").alias("_ptr"),
                            F.col("hops").alias("_hops"), F.col("low").alias("_low"))
-        moved = (state.join(nxt, state["ptr"] == nxt["_id"], "left")
-                 .select("customer_id",
-                         F.coalesce("_ptr", "ptr").alias("ptr"),
-                         (F.col("hops") + F.when(F.col("_ptr") != F.col("ptr"), F.col("_hops"))
-                          .otherwise(0)).alias("hops"),
-                         F.least("low", F.coalesce("_low", "low")).alias("low"),
-                         (F.col("_ptr") != F.col("ptr")).alias("_changed")))
-        moved = materialize(moved)
-        if moved.where("_changed").isEmpty():
-            state = moved.drop("_changed")
+        state = materialize(
+            state.drop("moved").join(nxt, state["ptr"] == nxt["_id"], "left")
+            .select("customer_id", F.coalesce("_ptr", "ptr").alias("ptr"),
+                    (F.col("hops") + F.coalesce("_hops", F.lit(0))).alias("hops"),
+                    F.least("low", F.coalesce("_low", "low")).alias("low"),
+                    F.coalesce(F.col("_hops") > 0, F.lit(False)).alias("moved")))
+        moving = not state.where("moved").isEmpty()
+        if not moving:
             break
-        state = moved.drop("_changed")
-    terminal = mapping.where(F.col("customer_id") == F.col("survivor_id")).select(
-        F.col("customer_id").alias("_t"))
-    out = state.join(terminal, state["ptr"] == terminal["_t"], "left")
-    return out.select("customer_id",
-                      F.when(F.col("_t").isNotNull(), F.col("ptr")).otherwise(F.col("low")).alias("final_survivor"),
-                      F.col("hops").cast("int").alias("hops"))
+    if not moving:
+        return state.select("customer_id", F.col("ptr").alias("final_survivor"), F.col("hops").cast("int").alias("hops"))
+    # Seen from inside a loop, the smallest id passed is the loop's smallest: end the loop there.
+    inside = state.where("moved").select(F.col("ptr").alias("customer_id")).distinct()
+    ends = state.join(inside, "customer_id").select(F.col("low").alias("_end")).distinct()
+    cut = mapping.join(ends, mapping["customer_id"] == ends["_end"], "left").select(
+        "customer_id", F.coalesce("_end", "survivor_id").alias("survivor_id"))
+    return resolve_survivor_chains(cut)

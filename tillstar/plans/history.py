@@ -323,51 +323,48 @@ class _LazyVersions:
         return self._built[dimension]
 
 
-def _absent_candidates(firsts: DataFrame, mentions: DataFrame, batches: DataFrame,
-                       k: int) -> tuple[DataFrame, bool]:
-    """The ``k`` smallest stored tickets and whether they hold ten absent ones per delivery.
+def _absent_counts(tickets: DataFrame, mentions: DataFrame, batches: DataFrame) -> DataFrame:
+    """How many of the given stored tickets each delta delivery does not mention.
 
-    Counting needs no (ticket, delivery) pairs: per delivery, eligible prefix tickets are
-    those first stored earlier (a running sum over deliveries) minus those it mentions
-    (a semi-join of its tickets with the prefix).
+    Counting needs no (ticket, delivery) pairs: it is the number of tickets first stored
+    earlier (a running sum over deliveries) minus those the delivery mentions.
     """
-    prefix = materialize(firsts.orderBy("ticket").limit(k))
-    per_first = prefix.groupBy(F.col("first_batch").alias("batch_id")).agg(F.count(F.lit(1)).alias("_n"))
+    per_first = tickets.groupBy(F.col("first_batch").alias("batch_id")).agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
     # One row per delivery: a running sum over the delivery calendar.
     stored = (per_first.join(batches, "batch_id", "full")
               .withColumn("_stored", F.coalesce(F.sum("_n").over(w), F.lit(0))))
-    mentioned = (mentions.join(prefix, "ticket")
+    mentioned = (mentions.join(tickets, "ticket")
                  .where(F.col("first_batch") < F.col("batch_id"))
                  .groupBy("batch_id").agg(F.count(F.lit(1)).alias("_m")))
-    enough = (stored.join(batches, "batch_id").join(mentioned, "batch_id", "left")
-              .where(F.col("_stored") - F.coalesce("_m", F.lit(0)) < 10).isEmpty())
-    return prefix, enough
+    return (stored.join(batches, "batch_id").join(mentioned, "batch_id", "left")
+            .select("batch_id", (F.col("_stored") - F.coalesce("_m", F.lit(0))).alias("absent")))
 
 
 def absent_tickets(history: WarehouseHistory, limit: int = 10) -> DataFrame:
     """Per delta delivery, the ``limit`` smallest stored tickets it does not mention.
 
-    The candidates are a prefix of all tickets in ticket order, doubled until every
-    delivery finds ten absent ones in it (or the prefix is every ticket). Only then
-    are (ticket, delivery) rows generated, for the bounded prefix alone.
+    A delivery with fewer absent tickets lists all of them. The candidates are the
+    smallest tickets, doubled until they hold as many absent ones for every delivery as
+    it is to list; (ticket, delivery) rows are generated for these candidates alone.
     """
     firsts = materialize(history.classified.groupBy("ticket").agg(
         F.min("batch_id").alias("first_batch")))
-    mentions = history.fact_delta().select("batch_id", "ticket").distinct()
+    mentions = materialize(history.fact_delta().select("batch_id", "ticket").distinct())
     batches = history.delta_batches()
-    total = firsts.count()
-    k = max(4 * limit, 16)
-    while True:
-        prefix, enough = _absent_candidates(firsts, mentions, batches, k)
-        if enough or k >= total:
-            break
-        k *= 2
     last = batches.agg(F.max("batch_id")).first()[0]
     if last is None:
         return history.fact_rows.sparkSession.createDataFrame([], "batch_id bigint, ticket bigint, rank int")
-    pairs = (prefix.select("ticket", F.explode(F.sequence(F.col("first_batch") + 1, F.lit(last)))
-                           .alias("batch_id"))
+    wanted = materialize(_absent_counts(firsts, mentions, batches).select(
+        "batch_id", F.least("absent", F.lit(limit)).alias("wanted")))
+    k, short = 2 * limit, True
+    while short:
+        k *= 2
+        candidates = materialize(firsts.orderBy("ticket").limit(k))
+        short = not (_absent_counts(candidates, mentions, batches).join(wanted, "batch_id")
+                     .where("absent < wanted").isEmpty())
+    pairs = (candidates.select("ticket", F.explode(F.sequence(F.col("first_batch") + 1, F.lit(last)))
+                               .alias("batch_id"))
              .join(batches, "batch_id")
              .join(mentions, ["batch_id", "ticket"], "left_anti"))
     w = Window.partitionBy("batch_id").orderBy("ticket")

@@ -9,12 +9,12 @@ partitioned by delivery, so a later step can re-read any delivery on its own.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..schemas import FEED_COLUMNS, FEED_NAMES, feed_columns, staging_schema
-from .feeds import read_feed
+from ..schemas import FEED_NAMES, feed_columns, staging_schema
 
 LOADED, SKIPPED, FAILED = "loaded", "skipped", "failed"
 
@@ -47,16 +47,17 @@ def as_staged(df: DataFrame, feed: str) -> DataFrame:
                      "batch_id", "landed_at")
 
 
-def stage_feeds(spark: SparkSession, feeds: dict[str, DataFrame], staging_root: str) -> DataFrame:
+def stage_feeds(spark: SparkSession, read: Callable[[str], DataFrame], staging_root: str) -> DataFrame:
     """Write one staging table per feed, partitioned by delivery, and report per
     (delivery, feed) the rows landed: 'loaded' when some, 'skipped' when none,
     'failed' when the feed could not be read or written (the others carry on).
+    ``read`` opens the delivered feed of a given name.
     """
     outcomes = []
     for feed in FEED_NAMES:
         path = os.path.join(staging_root, f"stg_{feed}")
         try:
-            staged = as_staged(feeds[feed], feed)
+            staged = as_staged(read(feed), feed)
             # Rebalance on the delivery: few files per delivery, while AQE splits a
             # delivery larger than the advisory size (the initial extract holds about
             # half of all sales) over several writers instead of one task.
@@ -87,7 +88,3 @@ def stage_feeds(spark: SparkSession, feeds: dict[str, DataFrame], staging_root:
 
 def read_staged(spark: SparkSession, staging_root: str, feed: str) -> DataFrame:
     return spark.read.schema(staging_schema(feed)).parquet(os.path.join(staging_root, f"stg_{feed}"))
-
-
-def delivered_feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return {f: read_feed(spark, root, f) for f in FEED_COLUMNS}

@@ -164,6 +164,12 @@ class ParquetWarehouse:
                 if stop_after is not None and moves >= stop_after:
                     raise InterruptedError(f"publishing of {run} stopped after {moves} moves")
                 dst = f"{self.root}/{unit}"
+                if table in LOGS and self.exists(dst):
+                    # Logs only grow: a delivery loaded again after a reset adds its files.
+                    for name in self._children(f"{staging}/{unit}"):
+                        self._rename(f"{staging}/{unit}/{name}", f"{dst}/{name}")
+                    moves += 1
+                    continue
                 if self.exists(dst):
                     self._rename(dst, f"{self.root}/_previous/{run}/{unit}")
                 self._rename(f"{staging}/{unit}", dst)
