@@ -62,7 +62,7 @@ class LanguageMixture:
     @staticmethod
     def fit(counts: dict[str, np.ndarray]) -> LanguageMixture:
         names = sorted(counts)
-        table_ = np.array([counts[n] for n in names], float).reshape(len(names), -1).T + 0.5
+        table_ = np.array([counts[n] for n in names], float).reshape(len(names), 1 << GRAM_BITS).T + 0.5
         return LanguageMixture(names, np.asfortranarray(np.log(table_ / table_.sum(axis=0)), np.float32))
 
     def infer(self, block: Block, steps: int = 8, penalty: float = 2.0) -> tuple[np.ndarray, np.ndarray]:
