@@ -4,9 +4,10 @@ The six cleaned feeds are read as file streams, keeping only ``batch_id`` and
 ``landed_at`` (the scan reads two columns). Each micro-batch adds a per-delivery
 arrival summary to a progress table (one folder per epoch, overwritten if the
 epoch is replayed), then asks the warehouse loader to load every complete
-delivery not yet loaded. Deliveries land in ``landed_at`` order on their run
-date, so one is complete once any row stamped on a later day has arrived; when
-the landing area is closed, :meth:`DeliveryStream.finish` loads the rest.
+delivery not yet loaded. Each feed lands in ``landed_at`` order, but one feed may
+run ahead of another, so a delivery is complete once every feed has a row stamped
+after the delivery's run date; when the landing area is closed,
+:meth:`DeliveryStream.finish` loads the rest.
 
 Exactly once: the loader skips deliveries whose run-log row says they were
 loaded, republishes a run that stopped after staging, and always loads in
@@ -70,8 +71,9 @@ class DeliveryStream:
             return []
         seen = progress.groupBy("batch_id").agg(F.max("last_landed").alias("last_landed"))
         if not landing_closed:
-            horizon = progress.agg(F.max("last_landed").alias("horizon"))
-            seen = (seen.crossJoin(horizon)
+            latest = progress.groupBy("feed").agg(F.max("last_landed").alias("latest"))
+            horizon = latest.agg(F.min("latest").alias("horizon"), F.count(F.lit(1)).alias("feeds"))
+            seen = (seen.crossJoin(horizon).where(F.col("feeds") == len(CLEANED_FEEDS))
                     .where(F.col("horizon") >= F.date_add(run_date("batch_id"), 1).cast("timestamp_ntz")))
         # One row per delivery: a small list.
         return sorted(r[0] for r in seen.select("batch_id").collect())
