@@ -7,6 +7,10 @@ of :class:`WarehouseHistory` is compared with it.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections import defaultdict
+from decimal import ROUND_HALF_UP, Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,8 +23,12 @@ CLEAN = ["clean_customers", "clean_products", "clean_stores", "clean_orders", "c
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
-def both(request, spark):
-    root = data_dir(request.param)
+def root(request):
+    return data_dir(request.param)
+
+
+@pytest.fixture(scope="module")
+def both(root, spark):
     h = jobs.history(spark, root)
     clean = {}
     for name in CLEAN:
@@ -74,3 +82,103 @@ def test_cdc_counts_balance(both):
         assert r["appended_lines"] == acts.count("append")
         assert r["unchanged_lines"] == acts.count("unchanged")
         assert r["rows_processed"] == r["inserted_lines"] + r["updated_lines"] + r["appended_lines"]
+
+
+# ---- reports and dimensions, worked out from the sequential load ------------------------
+
+def _groups(rows, key):
+    groups = defaultdict(list)
+    for r in rows:
+        groups[key(r)].append(r)
+    return groups
+
+
+def _sums(rows, *columns):
+    return {c: sum((r[c] or 0 for r in rows), Decimal(0)).quantize(Decimal("0.01")) for c in columns}
+
+
+def _tickets(rows):
+    return len({r["ticket"] for r in rows})
+
+
+def _month(r):
+    return r["date_sk"] // 100
+
+
+def test_sales_by_month_store_category(both, spark, root):
+    seq = both[1]
+
+    def category(r):
+        return next((v["category_name"] for v in seq.dims["product"].get(r["sku"], [])
+                     if v["valid_from"] == r["product_valid_from"]), "Desconocido")
+
+    groups = _groups(seq.fact, lambda r: (_month(r), r["store_id"], category(r)))
+    expected = [{"month": m, "store_id": s, "category_name": c, "tickets": _tickets(rows),
+                 **_sums(rows, "quantity", "gross_amount", "discount_amount", "net_amount")}
+                for (m, s, c), rows in groups.items()]
+    assert_same_rows(jobs.sales_by_month_store_category(spark, root), expected)
+
+
+def test_daily_store_sales(both, spark, root):
+    groups = _groups(both[1].fact, lambda r: (r["date_sk"], r["store_id"]))
+    expected = [{"date_sk": d, "store_id": s, "lines": len(rows), "tickets": _tickets(rows),
+                 **_sums(rows, "net_amount")} for (d, s), rows in groups.items()]
+    assert_same_rows(jobs.daily_store_sales(spark, root), expected)
+
+
+def test_avg_ticket_by_customer(both, spark, root):
+    got = {r["customer_code"]: r for r in jobs.avg_ticket_by_customer(spark, root).collect()}
+    groups = _groups(both[1].fact, lambda r: r["customer_code"])
+    assert got.keys() == groups.keys()
+    for code, rows in groups.items():
+        total = _sums(rows, "net_amount")["net_amount"]
+        assert (got[code]["tickets"], got[code]["total_net"]) == (_tickets(rows), total)
+        assert got[code]["avg_ticket"] == pytest.approx(float(total / _tickets(rows)), abs=1e-6)
+
+
+def test_discount_impact(both, spark, root):
+    def level(r):
+        return (int((r["discount_amount"] * 100 / r["gross_amount"]).quantize(Decimal(1), ROUND_HALF_UP))
+                if r["gross_amount"] else None)
+
+    expected = [{"discount_level": k, "lines": len(rows),
+                 **_sums(rows, "quantity", "gross_amount", "discount_amount", "net_amount")}
+                for k, rows in _groups(both[1].fact, level).items()]
+    assert_same_rows(jobs.discount_impact(spark, root), expected)
+
+
+def test_unknown_member_sales(both, spark, root):
+    unknown = {"store": ("store_id", -1), "product": ("sku", "N/A"), "customer": ("customer_code", "N/A")}
+    expected = []
+    for month, rows in _groups(both[1].fact, _month).items():
+        for dimension, (column, value) in unknown.items():
+            own = [r for r in rows if r[column] == value]
+            expected.append({"month": month, "dimension": dimension, "unknown_lines": len(own),
+                             "unknown_net": _sums(own, "net_amount")["net_amount"], "total_lines": len(rows)})
+    assert_same_rows(jobs.unknown_member_sales(spark, root), expected)
+
+
+def test_dimension_history(both, spark, root):
+    expected = []
+    for dimension, keys in both[1].dims.items():
+        for key, versions in keys.items():
+            ordered = sorted(versions, key=lambda v: (v["valid_from"], v["valid_to"] or dt.date.max, v["start"]))
+            expected += [{"dimension": dimension, "business_key": key, "version_no": n, "valid_from": v["valid_from"],
+                          "valid_to": v["valid_to"], "is_current": v["valid_to"] is None}
+                         for n, v in enumerate(ordered, 1)]
+    assert_same_rows(jobs.dimension_history(spark, root), expected)
+
+
+@pytest.mark.parametrize("dim, key", [("store", "store_id"), ("product", "sku"), ("customer", "customer_code")])
+def test_initial_dimensions_are_numbered_in_key_order(both, spark, root, dim, key):
+    h, seq = both
+    first = {k: v[0]["valid_from"] for k, v in seq.dims[dim].items() if v[0]["start"] == h.initial_batch}
+    expected = [{f"{dim}_sk": n, key: k, "valid_from": first[k]} for n, k in enumerate(sorted(first), 1)]
+    got = getattr(jobs, f"dim_{dim}_initial")(spark, root)
+    assert_same_rows(got.select(f"{dim}_sk", key, "valid_from"), expected)
+
+
+def test_key_maps_after_every_delivery(both, spark, root):
+    expected = [{"map_name": name, "source_id": i, "business_key": k}
+                for name, entries in both[1].maps.items() for i, k in entries.items()]
+    assert_same_rows(jobs.key_map_upsert(spark, root).select("map_name", "source_id", "business_key"), expected)
