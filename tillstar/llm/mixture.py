@@ -7,8 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstar.llm.tables import table
-from tillstar.session import materialize
+from tillstar.llm.tables import stored, table
 
 #: Domain, language and source, from the root to the leaves.
 LEVELS = ("domain", "lang", "source")
@@ -82,32 +81,31 @@ def mix(docs: DataFrame, levels: Sequence[str], weights: Mapping[str, Mapping[st
     ``part_rows`` rows, whose token sums tell which part the budget ends in. Rows are put
     in order in that part only.
     """
-    rows = materialize(docs.where(F.col("doc_id").isNotNull() & (F.col(tokens) > 0)).select(
+    rows = stored(docs.where(F.col("doc_id").isNotNull() & (F.col(tokens) > 0)).select(
         F.col("doc_id").cast("long"), *(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in levels),
         F.col(tokens).cast("long").alias("tokens")))
-    leaves = rows.groupBy(*levels).agg(F.sum("tokens").alias("tokens"), F.count("*").alias("n"))
+    leaves = stored(rows.groupBy(*levels).agg(F.sum("tokens").alias("tokens"), F.count("*").alias("n")))
     budgets = leaf_budgets(leaves, levels, weights, F.lit(share) * F.sum("capacity") / max_epochs, max_epochs)
     # Whole epochs, and what is left for the next one.
-    plan = leaves.withColumnRenamed("tokens", "supply").join(budgets, list(levels)).select(
+    plan = stored(leaves.withColumnRenamed("tokens", "supply").join(budgets, list(levels)).select(
         *levels, F.floor((F.col("budget") + 0.5) / F.col("supply")).alias("epochs"),
         F.ceil(F.col("n") / part_rows).alias("parts"),
-        (F.col("budget") + 0.5 - F.floor((F.col("budget") + 0.5) / F.col("supply")) * F.col("supply")).alias("rest"))
+        (F.col("budget") + 0.5 - F.floor((F.col("budget") + 0.5) / F.col("supply")) * F.col("supply")).alias("rest")))
     place = F.xxhash64(F.lit(seed), F.col("epochs"), F.col("doc_id"))
-    dealt = rows.join(plan, list(levels)).withColumn("place", place).withColumn(
-        "part", F.pmod(F.shiftrightunsigned("place", 20), F.col("parts")))
+    part = F.pmod(F.shiftrightunsigned(place, 20), F.col("parts"))
+    # The part of each leaf that its last epoch ends in.
     by_part = Window.partitionBy(*levels).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = (dealt.groupBy(*levels, "part").agg(F.sum("tokens").alias("in_part"))
-             .withColumn("before", F.coalesce(F.sum("in_part").over(by_part), F.lit(0)))
-             .select(*levels, "part", "before", "in_part"))
-    dealt = dealt.join(parts, [*levels, "part"])
+    ends = stored(rows.join(plan, list(levels))
+                  .groupBy(*levels, "epochs", "parts", "rest", part.alias("part")).agg(F.sum("tokens").alias("in_part"))
+                  .withColumn("before", F.coalesce(F.sum("in_part").over(by_part), F.lit(0)))
+                  .where("before <= rest AND before + in_part > rest").withColumnRenamed("part", "last").drop("in_part"))
+    dealt = rows.join(ends, list(levels)).withColumn("place", place).withColumn("part", part)
     chosen = [*levels, "doc_id", "tokens", "epochs"]
-    cut = (F.col("before") <= F.col("rest")) & (F.col("before") + F.col("in_part") > F.col("rest"))
-    running = Window.partitionBy(*levels, "part").orderBy("place", "doc_id").rowsBetween(
+    running = Window.partitionBy(*levels).orderBy("place", "doc_id").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    inside = dealt.where(cut).withColumn("used", F.col("before") + F.sum("tokens").over(running)).select(
+    inside = dealt.where("part = last").withColumn("used", F.col("before") + F.sum("tokens").over(running)).select(
         *chosen, (F.col("used") <= F.col("rest")).cast("long").alias("more"))
-    outside = dealt.where(~cut).select(
-        *chosen, (F.col("before") + F.col("in_part") <= F.col("rest")).cast("long").alias("more"))
+    outside = dealt.where("part <> last").select(*chosen, (F.col("part") < F.col("last")).cast("long").alias("more"))
     return (outside.union(inside).withColumn("copies", F.col("epochs") + F.col("more")).where("copies > 0")
             .select("doc_id", *levels, "tokens", "copies"))
 
