@@ -79,14 +79,14 @@ def test_reset_of_a_new_warehouse_creates_every_table(spark, root):
 
 def test_reset_keeps_logs_and_a_reload_gives_the_same_fact(spark, root):
     loader = WarehouseLoader(spark, root, _fresh(spark, "reset"))
-    loader.load(per_run=jobs.ALL_DELIVERIES)
+    loader.load(per_run=None)
     logs = {t: loader.store.read(t).count() for t in ["fact_changelog", "run_log"]}
     first = {r["table_name"]: r["rows"] for r in loader.reset().collect()}
     second = {r["table_name"]: r["rows"] for r in loader.reset().collect()}
     assert first == second
     assert {t: first[t] for t in logs} == logs
     assert all(v == 0 for t, v in first.items() if t not in logs)
-    loader.load(per_run=jobs.ALL_DELIVERIES)
+    loader.load(per_run=None)
     expected = jobs.load_all_batches(spark, root)
     got = loader.fact_by_business_keys()
     assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()

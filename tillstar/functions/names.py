@@ -8,6 +8,9 @@ dictionary is ordered and the last matching key wins, so overlapping keys
 
 from __future__ import annotations
 
+import re
+from itertools import groupby
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -57,19 +60,13 @@ def gender_from_name(name: str | Column,
                      dictionary: list[tuple[int, str, str]] | None = None) -> Column:
     """Label of the last dictionary key found inside the lower-cased name, or NULL.
 
-    The dictionary travels with the expression as one literal array, so the lookup
-    is a single pass over the column with no join and no shuffle.
+    Keys of neighbouring ranks with the same label are searched for as one pattern,
+    the highest ranks first, so the lookup needs no join and stops at the first hit.
     """
-    entries = sorted(dictionary or name_dictionary())
-    arr = "array(" + ", ".join(
-        f"named_struct('key', {_quote(k)}, 'label', {_quote(lbl)})" for _, k, lbl in entries) + ")"
-    col = F.col(name) if isinstance(name, str) else name
-    hits = F.filter(F.expr(arr), lambda e: F.instr(F.lower(col), e["key"]) > 0)
-    return F.try_element_at(hits, F.lit(-1))["label"]
-
-
-def _quote(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    entries = sorted(dictionary or name_dictionary(), reverse=True)
+    lowered = F.lower(F.col(name) if isinstance(name, str) else name)
+    return F.coalesce(*(F.when(lowered.rlike("|".join(re.escape(key) for _, key, _ in run)), F.lit(label))
+                        for label, run in groupby(entries, key=lambda e: e[2])))
 
 
 def gender_from_code(code: str | Column, codes: dict[str, str] | None = None) -> Column:

@@ -960,7 +960,6 @@ LEFT JOIN counts c ON c.batch_id = b.batch_id AND c.feed = f.feed
 # ---- the stored warehouse: loading, reset, restart and its guarantees -----------------
 
 _WAREHOUSES: dict[tuple, WarehouseLoader] = {}
-ALL_DELIVERIES = 1_000_000
 
 
 def loaded_warehouse(spark: SparkSession, root: str) -> WarehouseLoader:
@@ -974,7 +973,7 @@ def loaded_warehouse(spark: SparkSession, root: str) -> WarehouseLoader:
     key = (spark.sparkContext.applicationId, feeds_signature(spark, root, CLEANED_FEEDS))
     if key not in _WAREHOUSES:
         loader = WarehouseLoader(spark, root, _work_dir(spark, "warehouse"))
-        loader.load(per_run=ALL_DELIVERIES)
+        loader.load(per_run=None)
         _WAREHOUSES.clear()
         _WAREHOUSES[key] = loader
     return _WAREHOUSES[key]
@@ -987,7 +986,7 @@ def star_schema_reset(spark: SparkSession, root: str) -> DataFrame:
     log and run log keep their rows. The second reset must report what the first did.
     """
     loader = WarehouseLoader(spark, root, _work_dir(spark, "reset"))
-    loader.load(per_run=ALL_DELIVERIES)
+    loader.load(per_run=None)
     first = loader.reset().collect()
     second = loader.reset()
     if sorted(first) != sorted(second.collect()):

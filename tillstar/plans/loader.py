@@ -105,9 +105,9 @@ class WarehouseLoader:
 
     # ---- loading ----------------------------------------------------------------------
 
-    def load(self, batches: list[int] | None = None, per_run: int = 1,
+    def load(self, batches: list[int] | None = None, per_run: int | None = 1,
              stop_after_writes: int | None = None) -> list[int]:
-        """Apply every pending delivery in order, ``per_run`` deliveries per run.
+        """Apply every pending delivery in order, ``per_run`` deliveries per run (None: all in one).
 
         Returns the deliveries applied. ``stop_after_writes`` interrupts the first
         run after that many of its table writes (staged tables, the staging marker,
@@ -116,12 +116,13 @@ class WarehouseLoader:
         self._finish_staged_runs()
         done = self.logged_batches()
         todo = [b for b in (batches or self.delivered_batches()) if b not in done]
+        size = per_run or max(len(todo), 1)
         if self.initial_batch in todo:
             first = [self.initial_batch]
             rest = [b for b in todo if b != self.initial_batch]
-            runs = [first] + [rest[i:i + per_run] for i in range(0, len(rest), per_run)]
+            runs = [first] + [rest[i:i + size] for i in range(0, len(rest), size)]
         else:
-            runs = [todo[i:i + per_run] for i in range(0, len(todo), per_run)]
+            runs = [todo[i:i + size] for i in range(0, len(todo), size)]
         applied = []
         for run_batches in runs:
             if not run_batches:

@@ -39,8 +39,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the cluster.
 
     Reads ``spark.checkpoint.dir`` (or a directory already set on the context). When
-    neither is set it uses a folder under ``spark.sql.warehouse.dir``, never a
-    machine-local temporary folder.
+    neither is set, a local session uses a folder under ``spark.sql.warehouse.dir``; on a
+    cluster, whose executors share no such folder by default, that is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -48,8 +48,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        # Unset: fall back to the session's table store, which on a cluster is the
-        # shared warehouse location (and locally a folder beside the application).
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)

@@ -28,7 +28,6 @@ from ..schemas import feed_schema
 from ..sources.feeds import CLEANED_FEEDS, feed_path
 
 PROGRESS_SCHEMA = "feed string, batch_id bigint, rows bigint, last_landed timestamp_ntz, epoch bigint"
-ALL_DELIVERIES = 1_000_000
 
 
 class DeliveryStream:
@@ -89,7 +88,7 @@ class DeliveryStream:
                          .where(~F.col("batch_id").isin(complete)).collect())
         if pending:
             complete = [b for b in complete if b < pending[0]]
-        return self.loader.load(batches=complete, per_run=ALL_DELIVERIES)
+        return self.loader.load(batches=complete, per_run=None)
 
     def start(self, checkpoint: str, files_per_trigger: int | None = None,
               available_now: bool = True) -> StreamingQuery:
