@@ -2,29 +2,55 @@
 
 from __future__ import annotations
 
-import string
+from collections import Counter
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.llm.tables import stored, table
 
 UNKNOWN_LANGUAGE = "und"
-PIECE_ENDS = r"[.,;:!?\x0A-\x0D]"  # no phrase reaches across these
+WINDOWS_AT_ONCE = 500_000  # distinct windows that a task holds while it counts
+#: A-Z to a-z, and each character that no phrase reaches across to a line feed.
+_BYTES = bytes(10 if b in b".,;:!?\n\v\f\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
-def _longest_windows(docs: DataFrame, max_words: int) -> DataFrame:
-    """One row for each word of the corpus: its language, the word and the words after it.
+def _longest_windows(docs: DataFrame, lead: list[str]) -> DataFrame:
+    """How often tasks met each window: ``lang``, a word and the words after it, and ``n``.
 
-    ``w1`` is the word, ``w2`` the next one and so on up to ``max_words``. Windows are
-    padded with nulls where their piece of text ends.
+    The words are in the columns ``lead``. Every word of the corpus begins one window,
+    which is padded with empty words where its piece of text ends.
     """
-    text = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    pieces = (docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.explode(F.split(text, PIECE_ENDS)).alias("piece"))
-              .select("lang", F.btrim("piece", F.lit(" \t")).alias("piece")).where("piece <> ''")
-              .select("lang", F.split("piece", r"[ \t]+").alias("words")))
-    lead = [F.slice("words", 1 + i, F.size("words")).alias(f"w{i + 1}") for i in range(max_words)]
-    return pieces.select("lang", F.inline(F.arrays_zip(*lead)).alias(*(f"w{i + 1}" for i in range(max_words))))
+    size = len(lead)
+    padding = [b""] * (size - 1)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: dict[str, Counter[tuple[bytes, ...]]] = {}
+
+        def rows() -> Iterator[pa.RecordBatch]:
+            for lang, windows in counts.items():
+                words = [pa.array(w, pa.binary()).cast(pa.string()) for w in zip(*windows, strict=True)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * len(windows)), *words, pa.array(list(windows.values()), pa.int64())], ["lang", *lead, "n"])
+            counts.clear()
+
+        for batch in batches:
+            for lang, text in zip(batch.column(0), batch.column(1), strict=True):
+                windows: list[tuple[bytes, ...]] = []
+                for piece in (text.as_py() or "").encode().translate(_BYTES).split(b"\n"):
+                    if words := piece.split():
+                        words += padding
+                        windows += zip(*(words[i:] for i in range(size)), strict=False)
+                if windows:
+                    counts.setdefault(lang.as_py(), Counter()).update(windows)
+                if sum(map(len, counts.values())) > WINDOWS_AT_ONCE:
+                    yield from rows()
+        yield from rows()
+
+    return (docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), "text")
+            .mapInArrow(count, f"lang string, {', '.join(f'{w} string' for w in lead)}, n long"))
 
 
 def frequent_phrases(docs: DataFrame, max_words: int = 3, min_count: int = 10) -> DataFrame:
@@ -32,16 +58,25 @@ def frequent_phrases(docs: DataFrame, max_words: int = 3, min_count: int = 10) -
 
     Returns ``lang``, ``phrase`` (words joined by a space), ``words`` and ``n`` for phrases
     that occur ``min_count`` times or more, and for each language a row of no words whose
-    ``n`` counts all its words. Only the longest windows are taken from the texts: every
+    ``n`` counts all its words. Only the longest windows are counted in the texts: every
     phrase is the beginning of the windows that start where it does, so a rollup adds up
     its occurrences from theirs.
+
+    Windows are dealt out by their first two words, after each task has combined its own.
+    So before the rollup each loses the end that makes it rare, and few different ones are left.
     """
     lead = [f"w{i + 1}" for i in range(max_words)]
-    sums = (_longest_windows(docs, max_words).rollup("lang", *lead)
-            .agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("rolled")))
-    words = max_words - F.bit_count("rolled")  # that the row's prefix has, padding included
-    present = sum((F.col(w).isNotNull().cast("int") for w in lead), F.lit(0))
-    return (sums.where((words == present) & ((words == 0) | (F.col("n") >= min_count)))
+    counts = (_longest_windows(docs, lead).repartition("lang", *lead[:2])
+              .groupBy("lang", *lead).agg(F.sum("n").alias("n")))
+    for i in range(2, max_words + 1):
+        occurrences = F.col("n") if i == max_words else F.sum("n").over(Window.partitionBy("lang", *lead[:i]))
+        counts = counts.withColumn(f"n{i}", occurrences)
+    common = counts.select("lang", "w1", *(F.when(F.col(f"n{i}") >= min_count, F.col(f"w{i}")).otherwise("").alias(f"w{i}")
+                                           for i in range(2, max_words + 1)), "n")
+    sums = common.rollup("lang", *lead).agg(F.sum("n").alias("n"), F.grouping_id().alias("rolled"))
+    words = max_words - F.bit_count("rolled")  # of the row's prefix, padding included
+    present = sum(((F.coalesce(w, F.lit("")) != "").cast("int") for w in lead), F.lit(0))
+    return (sums.where((words == present) & F.col("lang").isNotNull() & ((words == 0) | (F.col("n") >= min_count)))
             .select("lang", F.concat_ws(" ", *lead).alias("phrase"), words.alias("words"), "n"))
 
 
