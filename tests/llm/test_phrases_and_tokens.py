@@ -141,9 +141,8 @@ def test_merges_equal_the_library_on_any_characters(library):
     texts = ["a" * 5000, "ab" * 3001, "=-" * 999 + " " * 333, "".join(rng.choices("aeinrst", k=20_000)), "It's\x1cwe'll\u0085x   y​z  "]
     texts += ["".join(rng.choices(letters, k=200)) for _ in range(50)]
     texts += [" x" + "".join(map(chr, range(c, c + 64))) + " y" for c in range(0, 0xD800, 64)]
-    texts += ["word, and " * 60_000]  # beyond the matches that are taken at once
-    for text in texts:
-        ids = own.encode(text)
+    texts += ["word, and  " * 200_000, "", "x" * 1_200_000]  # longer than what is taken at once
+    for text, ids in zip(texts, own.encode(texts), strict=True):
         assert ids == b"".join(i.to_bytes(4, "little") for i in encoding.encode_ordinary(text)), text[:50]
         assert own.decode(ids).decode() == text
 
@@ -152,6 +151,13 @@ def test_queue_gives_ranks_in_order():
     queue, rng = byte_bpe.RankQueue(50_000), random.Random(5)
     entries = [(rng.randrange(50_000), i) for i in range(3000)]
     entries += [(7, 5000), (7, 4000), (49_999, 1), (0, 1)]
-    for entry in entries:
-        queue.push(*entry)
-    assert [queue.pop() for _ in entries] == sorted(entries) and not queue
+    for rank, place in entries:
+        if rank in queue.buckets:
+            queue.buckets[rank].append(place)
+        else:
+            queue.open(rank, [place])
+    got = []
+    while queue:
+        rank, places = queue.pop()
+        got += [(rank, place) for place in places]
+    assert got == sorted(entries)

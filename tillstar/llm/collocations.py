@@ -17,23 +17,24 @@ WINDOWS_AT_ONCE = 500_000  # distinct windows that a task holds while it counts
 _BYTES = bytes(10 if b in b".,;:!?\n\v\f\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
-def _longest_windows(docs: DataFrame, lead: list[str]) -> DataFrame:
-    """How often tasks met each window: ``lang``, a word and the words after it, and ``n``.
+def _longest_windows(docs: DataFrame, max_words: int) -> DataFrame:
+    """How often tasks met each window: ``lang``, ``head``, ``tail`` and ``n``.
 
-    The words are in the columns ``lead``. Every word of the corpus begins one window,
-    which is padded with empty words where its piece of text ends.
+    Every word of the corpus begins one window: itself and the next word are its head, the
+    words after them, up to ``max_words``, its tail. It is shorter where its piece of text ends.
     """
-    size = len(lead)
-    padding = [b""] * (size - 1)
+    padding = [b""] * (max_words - 1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, Counter[tuple[bytes, ...]]] = {}
 
         def rows() -> Iterator[pa.RecordBatch]:
             for lang, windows in counts.items():
-                words = [pa.array(w, pa.binary()).cast(pa.string()) for w in zip(*windows, strict=True)]
+                parts = [pa.array([b" ".join(w[part]).rstrip() for w in windows], pa.binary()).cast(pa.string())
+                         for part in (slice(2), slice(2, None))]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(windows)), *words, pa.array(list(windows.values()), pa.int64())], ["lang", *lead, "n"])
+                    [pa.array([lang] * len(windows)), *parts, pa.array(list(windows.values()), pa.int64())],
+                    ["lang", "head", "tail", "n"])
             counts.clear()
 
         for batch in batches:
@@ -42,7 +43,7 @@ def _longest_windows(docs: DataFrame, lead: list[str]) -> DataFrame:
                 for piece in (text.as_py() or "").encode().translate(_BYTES).split(b"\n"):
                     if words := piece.split():
                         words += padding
-                        windows += zip(*(words[i:] for i in range(size)), strict=False)
+                        windows += zip(*(words[i:] for i in range(max_words)), strict=False)
                 if windows:
                     counts.setdefault(lang.as_py(), Counter()).update(windows)
                 if sum(map(len, counts.values())) > WINDOWS_AT_ONCE:
@@ -50,7 +51,7 @@ def _longest_windows(docs: DataFrame, lead: list[str]) -> DataFrame:
         yield from rows()
 
     return (docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), "text")
-            .mapInArrow(count, f"lang string, {', '.join(f'{w} string' for w in lead)}, n long"))
+            .mapInArrow(count, "lang string, head string, tail string, n long"))
 
 
 def frequent_phrases(docs: DataFrame, max_words: int = 3, min_count: int = 10) -> DataFrame:
@@ -62,18 +63,22 @@ def frequent_phrases(docs: DataFrame, max_words: int = 3, min_count: int = 10) -
     phrase is the beginning of the windows that start where it does, so a rollup adds up
     its occurrences from theirs.
 
-    Windows are dealt out by their first two words, after each task has combined its own.
-    So before the rollup each loses the end that makes it rare, and few different ones are left.
+    Windows are dealt out by their heads, after each task has combined its own. So before
+    the rollup each loses the end that makes it rare, and few different ones are left.
     """
-    lead = [f"w{i + 1}" for i in range(max_words)]
-    counts = (_longest_windows(docs, lead).repartition("lang", *lead[:2])
-              .groupBy("lang", *lead).agg(F.sum("n").alias("n")))
+    counts = (_longest_windows(docs, max_words).repartition("lang", "head")
+              .groupBy("lang", "head", "tail").agg(F.sum("n").alias("n")))
+    common = _first("head", F.lit(1))
     for i in range(2, max_words + 1):
-        occurrences = F.col("n") if i == max_words else F.sum("n").over(Window.partitionBy("lang", *lead[:i]))
-        counts = counts.withColumn(f"n{i}", occurrences)
-    common = counts.select("lang", "w1", *(F.when(F.col(f"n{i}") >= min_count, F.col(f"w{i}")).otherwise("").alias(f"w{i}")
-                                           for i in range(2, max_words + 1)), "n")
-    sums = common.rollup("lang", *lead).agg(F.sum("n").alias("n"), F.grouping_id().alias("rolled"))
+        inner = _first("tail", F.lit(i - 2))
+        counts = counts.withColumn(f"n{i}", F.col("n") if i == max_words > 2 else F.sum("n").over(
+            Window.partitionBy("lang", "head", *([inner] if i > 2 else []))))
+        common = F.when(F.col(f"n{i}") >= min_count, F.rtrim(F.concat_ws(" ", "head", inner))).otherwise(common)
+    common = counts.groupBy("lang", common.alias("window")).agg(F.sum("n").alias("n"))
+    lead = [f"w{i + 1}" for i in range(max_words)]
+    words = F.split("window", " ")
+    sums = (common.select("lang", "n", *(F.coalesce(F.get(words, F.lit(i)), F.lit("")).alias(w) for i, w in enumerate(lead)))
+            .rollup("lang", *lead).agg(F.sum("n").alias("n"), F.grouping_id().alias("rolled")))
     words = max_words - F.bit_count("rolled")  # of the row's prefix, padding included
     present = sum(((F.coalesce(w, F.lit("")) != "").cast("int") for w in lead), F.lit(0))
     return (sums.where((words == present) & F.col("lang").isNotNull() & ((words == 0) | (F.col("n") >= min_count)))
