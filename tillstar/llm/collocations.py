@@ -18,10 +18,11 @@ _BYTES = bytes(10 if b in b".,;:!?\n\v\f\r" else b + 32 if 65 <= b <= 90 else b
 
 
 def _longest_windows(docs: DataFrame, max_words: int) -> DataFrame:
-    """How often tasks met each window: ``lang``, ``head``, ``tail`` and ``n``.
+    """How often tasks met each window: ``window`` and ``n``.
 
-    Every word of the corpus begins one window: itself and the next word are its head, the
-    words after them, up to ``max_words``, its tail. It is shorter where its piece of text ends.
+    Every word of the corpus begins one window of ``max_words`` words, or fewer where its
+    piece of text ends. A window is one string, as that takes the least room on the way
+    between tasks: its words joined by spaces, a tab, and its language.
     """
     padding = [b""] * (max_words - 1)
 
@@ -30,11 +31,10 @@ def _longest_windows(docs: DataFrame, max_words: int) -> DataFrame:
 
         def rows() -> Iterator[pa.RecordBatch]:
             for lang, windows in counts.items():
-                parts = [pa.array([b" ".join(w[part]).rstrip() for w in windows], pa.binary()).cast(pa.string())
-                         for part in (slice(2), slice(2, None))]
+                end = f"\t{lang}".encode()
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(windows)), *parts, pa.array(list(windows.values()), pa.int64())],
-                    ["lang", "head", "tail", "n"])
+                    [pa.array([b" ".join(w).rstrip() + end for w in windows], pa.binary()).cast(pa.string()),
+                     pa.array(list(windows.values()), pa.int64())], ["window", "n"])
             counts.clear()
 
         for batch in batches:
@@ -51,7 +51,7 @@ def _longest_windows(docs: DataFrame, max_words: int) -> DataFrame:
         yield from rows()
 
     return (docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), "text")
-            .mapInArrow(count, "lang string, head string, tail string, n long"))
+            .mapInArrow(count, "window string, n long"))
 
 
 def frequent_phrases(docs: DataFrame, max_words: int = 3, min_count: int = 10) -> DataFrame:
@@ -63,18 +63,21 @@ def frequent_phrases(docs: DataFrame, max_words: int = 3, min_count: int = 10) -
     phrase is the beginning of the windows that start where it does, so a rollup adds up
     its occurrences from theirs.
 
-    Windows are dealt out by their heads, after each task has combined its own. So before
-    the rollup each loses the end that makes it rare, and few different ones are left.
+    Windows are dealt out by their first two words, after each task has combined its own.
+    So before the rollup each loses the end that makes it rare, and few different ones are left.
     """
-    counts = (_longest_windows(docs, max_words).repartition("lang", "head")
-              .groupBy("lang", "head", "tail").agg(F.sum("n").alias("n")))
+    text = F.substring_index("window", "\t", 1)
+    head = _first(text, F.lit(2))
+    windows = (_longest_windows(docs, max_words).repartition(head)
+               .select(head.alias("head"), "window", "n").groupBy("head", "window").agg(F.sum("n").alias("n"))
+               .select("head", text.alias("phrase"), F.expr("substring(window, instr(window, '\t') + 1)").alias("lang"), "n"))
     common = _first("head", F.lit(1))
     for i in range(2, max_words + 1):
-        inner = _first("tail", F.lit(i - 2))
-        counts = counts.withColumn(f"n{i}", F.col("n") if i == max_words > 2 else F.sum("n").over(
-            Window.partitionBy("lang", "head", *([inner] if i > 2 else []))))
-        common = F.when(F.col(f"n{i}") >= min_count, F.rtrim(F.concat_ws(" ", "head", inner))).otherwise(common)
-    common = counts.groupBy("lang", common.alias("window")).agg(F.sum("n").alias("n"))
+        inner = "head" if i == 2 else _first("phrase", F.lit(i))
+        windows = windows.withColumn(f"n{i}", F.col("n") if i == max_words > 2 else F.sum("n").over(
+            Window.partitionBy("head", "lang", *([inner] if i > 2 else []))))
+        common = F.when(F.col(f"n{i}") >= min_count, inner if i > 2 else F.col("head")).otherwise(common)
+    common = windows.groupBy("lang", common.alias("window")).agg(F.sum("n").alias("n"))
     lead = [f"w{i + 1}" for i in range(max_words)]
     words = F.split("window", " ")
     sums = (common.select("lang", "n", *(F.coalesce(F.get(words, F.lit(i)), F.lit("")).alias(w) for i, w in enumerate(lead)))
