@@ -24,7 +24,7 @@ ODD = [(None, "en", "has no id"), (1, None, None), (2, "en", ""), (3, "en", " \t
 @pytest.fixture(scope="module")
 def docs(spark):
     rng = random.Random(7)
-    rows = [(i, rng.choice(["en", "en", "de", None]),
+    rows = [(i, rng.choice(["en", "en", "d+ é\t", None]),
              "".join(rng.choice(NAMES) + rng.choice([" ", " ", "  ", "\t", ", ", ".\n"]) for _ in range(rng.randint(1, 60))))
             for i in range(10, 150)]
     rows += [*ODD, rows[3], rows[3]]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,7 +23,7 @@ def _longest_windows(docs: DataFrame, max_words: int) -> DataFrame:
 
     Every word of the corpus begins one window of ``max_words`` words, or fewer where its
     piece of text ends. A window is one string, as that takes the least room on the way
-    between tasks: its words joined by spaces, a tab, and its language.
+    between tasks: its language, with special characters quoted as in addresses, and its words.
     """
     padding = [b""] * (max_words - 1)
 
@@ -31,9 +32,9 @@ def _longest_windows(docs: DataFrame, max_words: int) -> DataFrame:
 
         def rows() -> Iterator[pa.RecordBatch]:
             for lang, windows in counts.items():
-                end = f"\t{lang}".encode()
+                first = quote(lang, safe="").encode()
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([b" ".join(w).rstrip() + end for w in windows], pa.binary()).cast(pa.string()),
+                    [pa.array([b" ".join((first, *w)).rstrip() for w in windows], pa.binary()).cast(pa.string()),
                      pa.array(list(windows.values()), pa.int64())], ["window", "n"])
             counts.clear()
 
@@ -66,21 +67,20 @@ def frequent_phrases(docs: DataFrame, max_words: int = 3, min_count: int = 10) -
     Windows are dealt out by their first two words, after each task has combined its own.
     So before the rollup each loses the end that makes it rare, and few different ones are left.
     """
-    text = F.substring_index("window", "\t", 1)
-    head = _first(text, F.lit(2))
+    head = _first("window", F.lit(3))  # the language and two words
     windows = (_longest_windows(docs, max_words).repartition(head)
-               .select(head.alias("head"), "window", "n").groupBy("head", "window").agg(F.sum("n").alias("n"))
-               .select("head", text.alias("phrase"), F.expr("substring(window, instr(window, '\t') + 1)").alias("lang"), "n"))
-    common = _first("head", F.lit(1))
+               .select(head.alias("head"), "window", "n").groupBy("head", "window").agg(F.sum("n").alias("n")))
+    common = _first("head", F.lit(2))
     for i in range(2, max_words + 1):
-        inner = "head" if i == 2 else _first("phrase", F.lit(i))
+        inner = F.col("head") if i == 2 else F.col("window") if i == max_words else _first("window", F.lit(i + 1))
         windows = windows.withColumn(f"n{i}", F.col("n") if i == max_words > 2 else F.sum("n").over(
-            Window.partitionBy("head", "lang", *([inner] if i > 2 else []))))
-        common = F.when(F.col(f"n{i}") >= min_count, inner if i > 2 else F.col("head")).otherwise(common)
-    common = windows.groupBy("lang", common.alias("window")).agg(F.sum("n").alias("n"))
+            Window.partitionBy("head", *([inner] if i > 2 else []))))
+        common = F.when(F.col(f"n{i}") >= min_count, inner).otherwise(common)
+    common = windows.groupBy(common.alias("window")).agg(F.sum("n").alias("n"))
     lead = [f"w{i + 1}" for i in range(max_words)]
     words = F.split("window", " ")
-    sums = (common.select("lang", "n", *(F.coalesce(F.get(words, F.lit(i)), F.lit("")).alias(w) for i, w in enumerate(lead)))
+    sums = (common.select(F.url_decode(words[0]).alias("lang"), "n",
+                          *(F.coalesce(F.get(words, F.lit(i + 1)), F.lit("")).alias(w) for i, w in enumerate(lead)))
             .rollup("lang", *lead).agg(F.sum("n").alias("n"), F.grouping_id().alias("rolled")))
     words = max_words - F.bit_count("rolled")  # of the row's prefix, padding included
     present = sum(((F.coalesce(w, F.lit("")) != "").cast("int") for w in lead), F.lit(0))

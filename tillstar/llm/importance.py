@@ -18,7 +18,7 @@ from tillstar.llm.tables import collect_counts, count_rows, identified, stored,
 from tillstar.operators.keys import assign_surrogate_keys
 
 BUCKETS = 10_000
-HEAD = 50_000  # frequent words, and as many pairs, that every task knows
+HEAD = 50_000  # frequent words and pairs at most that every task knows
 HEAD_BYTES = 48  # longer words and pairs are never in the head, which bounds its size
 COUNTED_AT_ONCE = 400_000  # distinct words and pairs that a task holds while it counts
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
@@ -61,7 +61,7 @@ class HashedFeatures:
 
 
 def _frequent(docs: DataFrame, pairs: bool, head: int) -> list[bytes]:
-    """The ``head`` most frequent words, and pairs, over all documents."""
+    """Words, and pairs, that make up at least one in ``head`` of all in the documents, so ``head`` at most."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[bytes] = Counter()
@@ -83,9 +83,8 @@ def _frequent(docs: DataFrame, pairs: bool, head: int) -> list[bytes]:
         yield rows()
 
     counted = docs.select("text").mapInArrow(count, "feature binary, n long").groupBy("feature").agg(F.sum("n").alias("n"))
-    best = [counted.where((F.position(F.lit(b" "), F.col("feature")) > 0) == of_pairs)
-            .orderBy(F.desc("n"), "feature").limit(head) for of_pairs in ([False, True] if pairs else [False])]
-    return [bytes(r["feature"]) for found in best for r in found.collect()]
+    frequent = counted.where(F.col("n") * head >= counted.agg(F.sum("n")).scalar())
+    return [bytes(r["feature"]) for r in frequent.select("feature").toLocalIterator()]
 
 
 def _totals(name: str, docs: DataFrame, features) -> DataFrame:
