@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -11,30 +13,21 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.llm.components import connected_components
-from tillstar.llm.tables import collect_counts, count_rows, identified, keep_rows, stored, sum_tables, table
+from tillstar.llm.tables import identified, stored, table
 from tillstar.llm.words import shingle_sets
 
 SHINGLE_WORDS = 5
 PERCENT = 80  # two documents link from this Jaccard similarity on
 NEIGHBOURS = 3  # in each column, that a set is compared with before the others
-FREQUENCY_BITS = 18  # n-grams are counted in 2 ** FREQUENCY_BITS buckets
+CELLS_AT_ONCE = 1 << 20  # n-grams that a task holds before it writes them out
+ROWS_AT_ONCE = 256
+BLOCK_GRAMS = 4096  # that overlaps are added up over at once
 
 
 def _set_id(shingles: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
-def _short(shingles: np.ndarray) -> bytes:
-    """The hashes cut to 40 bits, which is ample for comparing two sets, for the way between tasks."""
-    return shingles.view(np.uint8).reshape(-1, 8)[:, 3:].tobytes()
-
-
-def _long(short: pa.Buffer) -> np.ndarray:
-    shingles = np.zeros((len(short) // 5, 8), np.uint8)
-    shingles[:, 3:] = np.frombuffer(short, np.uint8).reshape(-1, 5)
-    return shingles.view(np.uint64).ravel()
-
-
 def _sets(docs: DataFrame, size: int) -> DataFrame:
     """``doc_id``, ``set_id`` and ``n_shingles`` of each document. Equal sets have equal ids."""
 
@@ -48,84 +41,107 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(describe, "doc_id long, set_id long, n_shingles long")
 
 
-def _bucket(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64)
+def _blocks(docs: DataFrame, size: int, blocks: int) -> DataFrame:
+    """The document by n-gram matrix in blocks of columns: ``block`` and its cells.
 
+    A cell is an n-gram, the set it is in and the size of that set, packed into ``grams``, ``sets`` and
+    ``sizes``. Copies within a task are written once.
+    """
 
-def _frequencies(docs: DataFrame, size: int) -> np.ndarray:
-    """In how many documents the n-grams of each bucket are, over all documents."""
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: set[int] = set()
+        grams: list[np.ndarray] = []
+        sets: list[tuple[int, int]] = []
+        cells = 0
+
+        def rows() -> pa.RecordBatch:
+            cells = np.concatenate([np.zeros(0, np.uint64), *grams])
+            ids, sizes = np.array(sets, np.int64).reshape(-1, 2).T
+            block = (cells >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)
+            order = np.argsort(block, kind="stable")
+            owner = np.repeat(np.arange(len(sets)), sizes)[order]
+            numbers, starts = np.unique(block[order], return_index=True)
+            columns = [[part.tobytes() for part in np.split(x, starts[1:])] if len(starts) else []
+                       for x in (cells[order], ids[owner], sizes[owner].astype(np.int32))]
+            grams.clear()
+            sets.clear()
+            return pa.RecordBatch.from_arrays([pa.array(numbers.astype(np.int32)), *(pa.array(c, pa.binary()) for c in columns)],
+                                              ["block", "grams", "sets", "sizes"])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << FREQUENCY_BITS, np.int64)
         for batch in batches:
             for shingles in shingle_sets(batch.column(1), size):
-                np.add.at(counts, _bucket(shingles), 1)
-        yield count_rows("all", counts)
+                set_id = _set_id(shingles)
+                if len(shingles) and set_id not in known:
+                    known.add(set_id)
+                    grams.append(shingles)
+                    sets.append((set_id, len(shingles)))
+                    cells += len(shingles)
+                if cells > CELLS_AT_ONCE:
+                    cells = 0
+                    yield rows()
+        yield rows()
+
+    return docs.mapInArrow(write, "block int, grams binary, sets binary, sizes binary")
 
-    parts = docs.mapInArrow(count, "name string, slice int, counts binary")
-    return collect_counts(sum_tables(parts)).get("all", np.zeros(1 << FREQUENCY_BITS, np.int64))
 
+def _shared(docs: DataFrame, size: int) -> DataFrame:
+    """For each set and block the n-grams that other sets have too, and how many sets have each.
 
-def _incidence(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The cells of the document by n-gram matrix that any link must show in.
+    Returns ``set_id``, ``n`` (size of the whole set), ``grams`` and ``counts``. All other n-grams
+    can't add to any overlap. A task holds one block of columns, 20 bytes a cell.
+    """
+    blocks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    Returns ``gram``, ``set_id``, ``n`` (size of the set) and ``place``, the n-gram's place
-    in the order below.
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = pa.Table.from_batches(batches, pa.schema([("block", pa.int32()), *((x, pa.binary()) for x in ("grams", "sets", "sizes"))]))
+        grams, sets, sizes = (np.frombuffer(b"".join(held[x].to_pylist()), kind) for x, kind in
+                              (("grams", np.uint64), ("sets", np.int64), ("sizes", np.int32)))
+        order = np.lexsort((sets, grams))
+        grams, sets, sizes = grams[order], sets[order], sizes[order]
+        new = np.ones(len(grams), bool)  # several tasks may have written copies of a set
+        new[1:] = (grams[1:] != grams[:-1]) | (sets[1:] != sets[:-1])
+        grams, sets, sizes = grams[new], sets[new], sizes[new]
+        _, column, counts = np.unique(grams, return_inverse=True, return_counts=True)
+        shared = np.flatnonzero(counts[column] > 1)
+        shared = shared[np.argsort(sets[shared], kind="stable")]
+        ids, starts = np.unique(sets[shared], return_index=True)
+        if len(ids):
+            packed = [pa.array([part.tobytes() for part in np.split(x, starts[1:])], pa.binary())
+                      for x in (grams[shared], counts[column[shared]])]
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(sizes[shared][starts]), *packed],
+                                             ["set_id", "n", "grams", "counts"])
+
+    return (_blocks(docs, size, blocks).repartition(blocks, "block")
+            .mapInArrow(count, "set_id long, n int, grams binary, counts binary"))
+
+
+def _rows(shared: DataFrame, percent: int) -> DataFrame:
+    """The rows of the matrix that can link at all: ``set_id``, ``n``, sorted shared ``grams`` and ``first``.
 
     Sets of n and at most n n-grams that link share at least ``percent`` of n. So when all
     n-grams are put in one order, they share one among the first n - percent of n + 1 of
-    each. The order begins with the rarest, so few documents meet in a column. Copies
-    within a task are written once.
+    each. The order begins with the rarest, so few documents meet in a column. ``first`` lists
+    those n-grams, less the ones that no other set has, which would come before them.
     """
-    frequencies = docs.sparkSession.sparkContext.broadcast(_frequencies(docs, size))
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: set[int] = set()
-        for batch in batches:
-            grams, ids, sizes, places = [np.zeros(0, np.uint64)], [], [], [np.zeros(0, np.int32)]
-            for shingles in shingle_sets(batch.column(1), size):
-                set_id, n = _set_id(shingles), len(shingles)
-                if not n or set_id in known:
-                    continue
-                known.add(set_id)
-                first = n - -(-percent * n // 100) + 1
-                order = np.lexsort((shingles, frequencies.value[_bucket(shingles)]))
-                grams.append(shingles[order[:first]])
-                ids.append(set_id)
-                sizes.append(n)
-                places.append(np.arange(first, dtype=np.int32))
-            repeat = [len(g) for g in grams[1:]]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(grams).view(np.int64)), pa.array(np.repeat(np.array(ids, np.int64), repeat)),
-                 pa.array(np.repeat(np.array(sizes, np.int32), repeat)), pa.array(np.concatenate(places))],
-                ["gram", "set_id", "n", "place"])
-
-    return docs.mapInArrow(write, "gram long, set_id long, n int, place int")
 
-
-def _shared_columns(incidence: DataFrame) -> DataFrame:
-    """Cells of the columns that several sets have."""
-
-    def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, written = np.zeros((4, 0), np.int64), True  # the last cell so far, and whether it was written
-        for batch in batches:
-            new = np.stack([batch.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in range(4)])
-            cells = np.concatenate([last, new], axis=1)
-            fresh = np.ones(cells.shape[1], bool)
-            fresh[1:] = (cells[:2, 1:] != cells[:2, :-1]).any(axis=0)  # tasks may have written copies of a set
-            cells = cells[:, fresh]
-            same = np.zeros(cells.shape[1] + 1, bool)  # as the cell before, in the same column
-            same[1:-1] = cells[0, 1:] == cells[0, :-1]
-            write = same[:-1] | same[1:]
-            if last.shape[1]:
-                write[0] &= not written
-            if cells.shape[1] > last.shape[1]:
-                written = bool(write[-1])
-            last = cells[:, -1:]
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, cells[:, write])), ["gram", "set_id", "n", "place"])
-
-    return (incidence.repartition("gram").sortWithinPartitions("gram", "set_id")
-            .mapInArrow(stream, "gram long, set_id long, n long, place long"))
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        rows = []
+        for (set_id, n), parts in groupby(cells, itemgetter(0, 1)):
+            _, _, *packed = zip(*parts, strict=True)
+            grams, counts = (np.frombuffer(b"".join(x), kind) for x, kind in zip(packed, (np.uint64, np.int64), strict=True))
+            first = len(grams) - -(-percent * n // 100) + 1
+            if first > 0:
+                rows.append((set_id, n, np.sort(grams).tobytes(), grams[np.lexsort((grams, counts))[:first]].view(np.int64)))
+            if len(rows) == ROWS_AT_ONCE:
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows, strict=True))), names)
+                rows = []
+        if rows:
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows, strict=True))), names)
+
+    names = ["set_id", "n", "grams", "first"]
+    return (shared.repartition("set_id").sortWithinPartitions("set_id")
+            .mapInArrow(gather, "set_id long, n long, grams binary, first array<long>"))
 
 
 def _neighbours(cells: DataFrame, percent: int) -> DataFrame:
@@ -156,30 +172,31 @@ def _can_link(n: Column, place: Column, other_n: Column, other_place: Column, pe
     return F.least(n - place, other_n - other_place) * (100 + percent) >= (n + other_n) * percent
 
 
-def _linked(pairs: DataFrame, classes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets reach the similarity, by counting their common n-grams."""
+def _linked(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose sets reach the similarity.
 
-    def write_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = list(shingle_sets(batch.column(1), size))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(map(_set_id, found)), pa.int64()), pa.array(list(map(_short, found)), pa.binary())],
-                ["set_id", "shingles"])
+    These are the wanted cells of the matrix times its transpose. The overlap is added up
+    block by block of n-grams, and a pair is given up as soon as what is left of the
+    smaller row can't lift it to the bound that the sizes of both sets give.
+    """
 
     def overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for pair in zip(batch.column(2), batch.column(3), strict=True):
-                both = np.sort(np.concatenate([_long(x.as_buffer()) for x in pair]))
-                common = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * common >= percent * (len(both) - common))
+            for n_a, n_b, *packed in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), batch.column(4), batch.column(5), strict=True):
+                rows = [np.frombuffer(x.as_buffer(), np.uint64) for x in packed]
+                needed, common, done = -(-percent * (n_a + n_b) // (100 + percent)), 0, [0, 0]
+                while common < needed <= common + min(len(r) - d for r, d in zip(rows, done, strict=True)):
+                    until = min(r[min(d + BLOCK_GRAMS, len(r)) - 1] for r, d in zip(rows, done, strict=True))
+                    ends = [int(np.searchsorted(r, until, "right")) for r in rows]
+                    both = np.sort(np.concatenate([r[d:e] for r, d, e in zip(rows, done, ends, strict=True)]))
+                    common, done = common + int((both[1:] == both[:-1]).sum()), ends
+                keep.append(common >= needed)
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    met = classes.join(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "set_id", "left_semi")
-    sets = stored(keep_rows(texts, met).dropDuplicates(["doc_id"])
-                       .mapInArrow(write_sets, "set_id long, shingles binary"))
-    return stored(pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
-                       .select("a", "b", "of_a", "of_b").mapInArrow(overlap, "a long, b long"))
+    sides = [rows.select(F.col("set_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("grams").alias(f"of_{x}")) for x in "ab"]
+    return stored(pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "n_a", "n_b", "of_a", "of_b")
+                  .mapInArrow(overlap, "a long, b long"))
 
 
 def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -192,8 +209,9 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
     ``component_id``, the smallest ``doc_id`` that links lead to, itself included. Rows
     without a ``doc_id`` are left out; repeated rows of a ``doc_id`` give repeated rows.
 
-    Documents with equal sets count as one. The others meet in the columns of the sparse
-    document by n-gram matrix. First each is compared with a few neighbours in every column
+    Documents with equal sets count as one. The others are rows of a sparse document by
+    n-gram matrix, which is counted in blocks of columns. Overlaps are cells of its product
+    with itself, and only those are worked out that may reach the similarity. First each is compared with a few neighbours in every column
     that it has, which joins almost all of a group of near copies without looking at all
     its pairs. Then every pair that shares a column but no component yet, and whose sizes
     allow a link, is compared too, so no link between components is missed. N-grams and
@@ -202,10 +220,13 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
     texts = identified(docs, "text").select(F.col("doc_id").cast("long"), "text")
     members = stored(_sets(texts, size))
     classes = members.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    cells = stored(_shared_columns(_incidence(texts, size, percent)))
+    rows = stored(_rows(_shared(texts, size), percent))
+    not_shared = F.col("n") - (F.octet_length("grams") / 8).cast("int")
+    cells = rows.select("set_id", "n", not_shared.alias("before"), F.posexplode("first").alias("at", "gram")).select(
+        "gram", "set_id", "n", (F.col("before") + F.col("at")).alias("place"))
 
     pairs = stored(_neighbours(cells, percent))
-    links = _linked(pairs, classes, texts, size, percent)
+    links = _linked(pairs, rows, percent)
     joined = connected_components(links)
 
     # Columns in which several components still meet.
@@ -221,7 +242,7 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
     rest = stored(left.join(right, (F.col("l.gram") == F.col("r.gram")) & apart & possible)
                        .select(F.least("l.set_id", "r.set_id").alias("a"), F.greatest("l.set_id", "r.set_id").alias("b"))
                        .distinct().join(pairs, ["a", "b"], "left_anti"))
-    joined = connected_components(links.union(_linked(rest, classes, texts, size, percent)))
+    joined = connected_components(links.union(_linked(rest, rows, percent)))
 
     labelled = (classes.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left")
                 .select("set_id", "doc_id", F.coalesce("component", "set_id").alias("component")))
