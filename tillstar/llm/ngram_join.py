@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -84,18 +82,26 @@ def _blocks(docs: DataFrame, size: int, blocks: int) -> DataFrame:
     return docs.mapInArrow(write, "block int, grams binary, sets binary, sizes binary")
 
 
+def _partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _held(batches: Iterator[pa.RecordBatch], **kinds: type) -> tuple[np.ndarray, ...]:
+    """The packed columns of all rows of a task, each as one array."""
+    held = [batch.select(list(kinds)) for batch in batches]
+    return tuple(np.frombuffer(b"".join(x for batch in held for x in batch.column(name).to_pylist()), kind) for name, kind in kinds.items())
+
+
 def _shared(docs: DataFrame, size: int) -> DataFrame:
-    """For each set and block the n-grams that other sets have too, and how many sets have each.
+    """The cells of n-grams that several sets have, and how many have each; others can't add to an overlap.
 
-    Returns ``set_id``, ``n`` (size of the whole set), ``grams`` and ``counts``. All other n-grams
-    can't add to any overlap. A task holds one block of columns, 20 bytes a cell.
+    Cells are dealt out by set: ``part`` and packed ``grams``, ``counts``, ``sets`` and ``sizes``. A task
+    holds one block of columns.
     """
-    blocks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = _partitions(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = pa.Table.from_batches(batches, pa.schema([("block", pa.int32()), *((x, pa.binary()) for x in ("grams", "sets", "sizes"))]))
-        grams, sets, sizes = (np.frombuffer(b"".join(held[x].to_pylist()), kind) for x, kind in
-                              (("grams", np.uint64), ("sets", np.int64), ("sizes", np.int32)))
+        grams, sets, sizes = _held(batches, grams=np.uint64, sets=np.int64, sizes=np.int32)
         order = np.lexsort((sets, grams))
         grams, sets, sizes = grams[order], sets[order], sizes[order]
         new = np.ones(len(grams), bool)  # several tasks may have written copies of a set
@@ -103,16 +109,19 @@ def _shared(docs: DataFrame, size: int) -> DataFrame:
         grams, sets, sizes = grams[new], sets[new], sizes[new]
         _, column, counts = np.unique(grams, return_inverse=True, return_counts=True)
         shared = np.flatnonzero(counts[column] > 1)
-        shared = shared[np.argsort(sets[shared], kind="stable")]
-        ids, starts = np.unique(sets[shared], return_index=True)
-        if len(ids):
-            packed = [pa.array([part.tobytes() for part in np.split(x, starts[1:])], pa.binary())
-                      for x in (grams[shared], counts[column[shared]])]
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(sizes[shared][starts]), *packed],
-                                             ["set_id", "n", "grams", "counts"])
+        part = sets[shared] % parts
+        order = np.argsort(part, kind="stable")
+        shared = shared[order]
+        numbers, starts = np.unique(part[order], return_index=True)
+        if len(numbers):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(numbers.astype(np.int32)),
+                 *(pa.array([x.tobytes() for x in np.split(cells, starts[1:])], pa.binary())
+                   for cells in (grams[shared], counts[column[shared]], sets[shared], sizes[shared]))],
+                ["part", "grams", "counts", "sets", "sizes"])
 
-    return (_blocks(docs, size, blocks).repartition(blocks, "block")
-            .mapInArrow(count, "set_id long, n int, grams binary, counts binary"))
+    return (_blocks(docs, size, parts).repartitionById(parts, "block")
+            .mapInArrow(count, "part int, grams binary, counts binary, sets binary, sizes binary"))
 
 
 def _rows(shared: DataFrame, percent: int) -> DataFrame:
@@ -123,24 +132,22 @@ def _rows(shared: DataFrame, percent: int) -> DataFrame:
     each. The order begins with the rarest, so few documents meet in a column. ``first`` lists
     those n-grams, less the ones that no other set has, which would come before them.
     """
+    parts = _partitions(shared.sparkSession)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
-        rows = []
-        for (set_id, n), parts in groupby(cells, itemgetter(0, 1)):
-            _, _, *packed = zip(*parts, strict=True)
-            grams, counts = (np.frombuffer(b"".join(x), kind) for x, kind in zip(packed, (np.uint64, np.int64), strict=True))
-            first = len(grams) - -(-percent * n // 100) + 1
-            if first > 0:
-                rows.append((set_id, n, np.sort(grams).tobytes(), grams[np.lexsort((grams, counts))[:first]].view(np.int64)))
-            if len(rows) == ROWS_AT_ONCE:
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows, strict=True))), names)
-                rows = []
-        if rows:
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows, strict=True))), names)
-
-    names = ["set_id", "n", "grams", "first"]
-    return (shared.repartition("set_id").sortWithinPartitions("set_id")
+        cells = _held(batches, sets=np.int64, counts=np.int64, grams=np.uint64, sizes=np.int32)
+        order = np.lexsort(cells[2::-1])  # by set, then the rarest n-grams first
+        sets, _, grams, sizes = (x[order] for x in cells)
+        ids, starts = np.unique(sets, return_index=True)
+        n = sizes[starts].astype(np.int64)
+        first = np.diff(np.append(starts, len(sets))) + percent * -n // 100 + 1
+        rows = [(ids[i], n[i], np.sort(own).tobytes(), own[:first[i]].view(np.int64))
+                for i, own in enumerate(np.split(grams, starts[1:]) if len(ids) else []) if first[i] > 0]
+        for i in range(0, len(rows), ROWS_AT_ONCE):
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows[i:i + ROWS_AT_ONCE], strict=True))),
+                                             ["set_id", "n", "grams", "first"])
+
+    return (shared.repartitionById(parts, "part")
             .mapInArrow(gather, "set_id long, n long, grams binary, first array<long>"))
 
 
