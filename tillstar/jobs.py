@@ -1044,3 +1044,125 @@ def replay_loaded_batch(spark: SparkSession, root: str) -> DataFrame:
     when loading is idempotent."""
     from .plans.replay import replay_effects
     return replay_effects(read_feeds(spark, root, CLEANED_FEEDS))
+
+
+# ---- CSV deliveries, the clean layer, ticket dimensions --------------------------------
+
+def load_csv_deliveries(spark: SparkSession, landing: str) -> DataFrame:
+    """The fact table of a warehouse loaded from a landing area of CSV delivery folders.
+
+    What became of every file is in the table ``staging_report`` beside the staged feeds.
+    """
+    from .sources.csv_deliveries import CsvLanding
+    work = _work_dir(spark, "csv")
+    CsvLanding(spark, landing, f"{work}/staging").stage().write.parquet(f"{work}/staging/staging_report")
+    loader = WarehouseLoader(spark, f"{work}/staging", f"{work}/warehouse")
+    loader.load(per_run=None)
+    return loader.fact_by_business_keys()
+
+
+def rebuild_from_clean_layer(spark: SparkSession, root: str) -> DataFrame:
+    """Store all clean tables, load the star from them, empty it and load it from them again.
+
+    Returns each warehouse table's rows after either load. The logs keep the first load's rows.
+    """
+    from .plans.clean_store import CleanLayerLoader, StoredClean
+    work = _work_dir(spark, "clean")
+    layer = clean_layer(spark, root)
+    StoredClean(spark, f"{work}/clean").write(layer, _delivered(layer))
+    loader = CleanLayerLoader(spark, f"{work}/clean", f"{work}/warehouse")
+    counts = []
+    for _ in range(2):
+        loader.load(per_run=None)
+        counts.append(loader.store.row_counts())
+        if len(counts) == 1:
+            loader.reset()
+    return spark.createDataFrame([(t, n, counts[1][t]) for t, n in counts[0].items()],
+                                 "table_name string, rows_first bigint, rows_rebuilt bigint")
+
+
+def _delivered(layer: CleanBatches) -> DataFrame:
+    """The deliveries that brought any of the cleaned feeds."""
+    ids = None
+    for feed in CLEANED_FEEDS:
+        part = layer.feeds[feed].select("batch_id")
+        ids = part if ids is None else ids.unionByName(part)
+    return ids.distinct()
+
+
+def seven_dimension_star(spark: SparkSession, root: str) -> DataFrame:
+    """The stored fact with employee, payment method and promotion of each ticket's header."""
+    from .plans.ticket_dimensions import add_ticket_dimensions
+    loader = WarehouseLoader(spark, root, _work_dir(spark, "seven"))
+    loader.load(per_run=None)
+    return add_ticket_dimensions(loader.store, clean_layer(spark, root).orders_assessed.where("is_valid"),
+                                 read_feeds(spark, root))
+
+
+# ---- baskets, master data changes, ticket totals ----------------------------------------
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """All sets of products that customers often buy on one ticket, of any size."""
+    from .operators.baskets import bought_together
+    return bought_together(_final(spark, root)[1])
+
+
+def master_data_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every attribute that a later delivery changed on a customer, product or store."""
+    from .operators.changes import master_data_changes
+    parts = [master_data_changes(read_feed(spark, root, feed), feed) for feed in ("customers", "products", "stores")]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def _changes_sql(feed: str, entity: str, code: str) -> str:
+    from .schemas import feed_columns
+    key, *others = feed_columns(feed)
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in ["landed_at", key, *others])
+    values = ", ".join(f"{{'field': '{c}', 'value': nullif(trim(CAST({c} AS VARCHAR), ' '), '')}}" for c in others)
+    return f"""
+SELECT batch_id, '{entity}' AS entity, {key} AS entity_id, {code} AS entity_code, was, now
+FROM (SELECT *, lag(now) OVER (PARTITION BY {key} ORDER BY batch_id) AS was
+      FROM (SELECT *, [{values}] AS now, row_number() OVER (PARTITION BY batch_id, {key} ORDER BY {order}) AS place
+            FROM feed_{feed}) WHERE place = 1)
+WHERE batch_id > 1"""
+
+
+MASTER_DATA_CHANGE_LOG_SQL = f"""
+WITH compared AS ({_changes_sql('customers', 'customer', 'customer_code')}
+UNION ALL {_changes_sql('products', 'product', 'sku')}
+UNION ALL {_changes_sql('stores', 'store', 'store_name')}),
+columns AS (SELECT *, unnest(range(1, 12)) AS i FROM compared),
+found AS (
+  SELECT *, now[i].field AS field, was[i].value AS old_value, now[i].value AS new_value
+  FROM columns WHERE was IS NOT NULL AND i <= len(now)
+  UNION ALL SELECT *, 0, 'NUEVO REGISTRO', NULL, NULL FROM compared WHERE was IS NULL)
+SELECT batch_id, entity, entity_id, entity_code, CAST({_run_ts()} AS DATE) AS effective_date,
+       CASE WHEN field = 'NUEVO REGISTRO' THEN 'INSERT'
+            WHEN field = 'active_flag' AND old_value = 'Y' AND new_value = 'N' THEN 'DEACTIVATE' ELSE 'UPDATE' END AS action,
+       field, old_value, new_value
+FROM found WHERE field = 'NUEVO REGISTRO' OR old_value IS DISTINCT FROM new_value
+"""
+
+
+def ticket_total_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Every ticket's header total compared with the sum of its lines."""
+    from .operators.changes import ticket_totals
+    return ticket_totals(read_feed(spark, root, "orders"), read_feed(spark, root, "order_details"))
+
+
+def _last_valid_sql(feed: str) -> str:
+    from .schemas import feed_columns
+    columns = feed_columns(feed)
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in ["batch_id", "landed_at", *columns])
+    return (f"SELECT * FROM {_validated(feed)} WHERE rule_reason IS NULL "
+            f"QUALIFY row_number() OVER (PARTITION BY {columns[0]} ORDER BY {order}) = 1")
+
+
+TICKET_TOTAL_RECONCILIATION_SQL = f"""
+WITH headers AS ({_last_valid_sql('orders')}),
+sums AS (SELECT order_id, count(*) AS lines, sum(p_net_amount) AS lines_net FROM ({_last_valid_sql('order_details')}) GROUP BY 1)
+SELECT order_id, p_net_amount AS header_net, coalesce(lines, 0) AS lines,
+       CAST(coalesce(lines_net, 0) AS DECIMAL(22,2)) AS lines_net,
+       CAST(p_net_amount - coalesce(lines_net, 0) AS DECIMAL(22,2)) AS difference
+FROM headers FULL JOIN sums USING (order_id)
+"""

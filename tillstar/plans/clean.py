@@ -162,9 +162,14 @@ class CleanBatches:
                         F.col("p_net_amount").alias("net_amount"),
                         run_time("batch_id").alias("loaded_at"))
 
+    @cached_property
+    def unit_entries(self) -> DataFrame:
+        """Whether each product of each delivery is sold by weight."""
+        return conform.product_unit_entries(self.feeds["products"])
+
     @cached_property
     def unit_intervals(self) -> DataFrame:
-        entries = conform.product_unit_entries(self.feeds["products"])
+        entries = self.unit_entries
         if self.stored_units is not None:
             entries = self.stored_units.select(*entries.columns).unionByName(entries)
         from ..operators.keys import batch_intervals

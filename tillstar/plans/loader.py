@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.calendar import run_time
-from ..operators import conform, dimensions, quality
+from ..operators import dimensions, quality
 from ..operators.keys import assign_surrogate_keys
 from ..schemas import STAR_TABLES
 from ..session import materialize
@@ -226,12 +226,16 @@ class WarehouseLoader:
         tickets = stats[0] if stats is not None else fact.select("ticket").distinct().count()
         return StoredState(versions=versions, key_maps=maps, fact_lines=lines, stored_tickets=tickets)
 
+    def _clean(self, batches: list[int], survivors: DataFrame | None, units: DataFrame | None):
+        """The clean tables of the run's deliveries."""
+        feeds = read_feeds(self.spark, self.feeds_root, CLEANED_FEEDS, batches)
+        return CleanBatches(feeds, stored_survivors=survivors, stored_units=units)
+
     def _compute(self, batches: list[int]) -> dict[str, DataFrame]:
         state = self._stored_state() if batches[0] != self.initial_batch else None
-        feeds = read_feeds(self.spark, self.feeds_root, CLEANED_FEEDS, batches)
         survivors = self.store.read("survivor_map") if state else None
         units = self.store.read("product_units") if state else None
-        clean = CleanBatches(feeds, stored_survivors=survivors, stored_units=units)
+        clean = self._clean(batches, survivors, units)
         h = WarehouseHistory(clean, self.initial_batch, stored=state)
         fact_base = self.store.read("fact_sales")
         h.sale_sk_base = (fact_base.agg(F.max("sale_sk")).first()[0] or 0) if state else 0
@@ -248,7 +252,7 @@ class WarehouseLoader:
             out[table] = latest.select("source_id", "e.business_key", "e.batch_id")
         out["survivor_map"] = self._latest(clean.survivor_map.groupBy("customer_id", "batch_id").agg(
             F.min("survivor_id").alias("survivor_id")), survivors, "customer_id", ["survivor_id"])
-        out["product_units"] = self._latest(conform.product_unit_entries(feeds["products"]), units,
+        out["product_units"] = self._latest(clean.unit_entries, units,
                                             "product_id", ["by_weight", "has_unit"])
         calendar = h.calendar_initial() if state is None else self.store.read("dim_date")
         added = (h.fact_delta().select("date_sk").distinct()
@@ -263,7 +267,8 @@ class WarehouseLoader:
             out["fact_changelog"] = fact_changelog(h, first_id=first_id)
             out["orphan_records"] = quality.orphans(h.clean_table("clean_orders"),
                                                     h.clean_table("clean_order_lines"))
-        out["rejected_records"] = clean.quarantine()
+        if isinstance(clean, CleanBatches):  # a stored clean layer has no rejected rows
+            out["rejected_records"] = clean.quarantine()
         out["fact_stats"] = self._fact_stats(h, state)
         run = self._run_name(batches)
         self._counts(h, state, batches).write.mode("overwrite").parquet(

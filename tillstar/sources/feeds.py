@@ -50,6 +50,8 @@ def read_feed(spark: SparkSession, root: str, feed: str,
               batches: list[int] | None = None) -> DataFrame:
     """One delivered feed with its schema; an absent feed is an empty table.
 
+    A value that isn't of its column's type, as staged text may hold, is read as null.
+
     ``batches`` restricts the read to some deliveries; the filter reaches the
     Parquet scan as a pushed predicate.
     """
@@ -58,7 +60,7 @@ def read_feed(spark: SparkSession, root: str, feed: str,
     if not _exists(spark, path):
         return spark.createDataFrame([], schema)
     df = spark.read.parquet(path)
-    df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    df = df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
     if batches is not None:
         df = df.where(F.col("batch_id").isin(list(batches)))
     return df

@@ -19,28 +19,6 @@ from ..schemas import FEED_NAMES, feed_columns, staging_schema
 LOADED, SKIPPED, FAILED = "loaded", "skipped", "failed"
 
 
-def read_csv_delivery(spark: SparkSession, folder: str, feed: str, batch_id: int,
-                      landed_at=None) -> DataFrame:
-    """One delivered CSV feed (``<folder>/<feed>.csv``) as all-text rows of a delivery.
-
-    The header is required, values are read as text with the explicit schema (no
-    inference), fields may be double-quoted with '"' as escape; a missing file
-    gives an empty table with the full schema.
-    """
-    from pyspark.sql import types as T
-    text_schema = T.StructType([T.StructField(c, T.StringType()) for c in feed_columns(feed)])
-    path = os.path.join(folder, f"{feed}.csv")
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
-        return spark.createDataFrame([], staging_schema(feed))
-    df = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
-          .option("mode", "PERMISSIVE").schema(text_schema).csv(path))
-    landed = F.current_timestamp().cast("timestamp_ntz") if landed_at is None else F.lit(landed_at)
-    return df.withColumns({"batch_id": F.lit(batch_id).cast("long"),
-                           "landed_at": landed.cast("timestamp_ntz")})
-
-
 def as_staged(df: DataFrame, feed: str) -> DataFrame:
     """A delivered feed with every feed column as text (values unchanged)."""
     return df.select(*[F.col(c).cast("string").alias(c) for c in feed_columns(feed)],
@@ -84,7 +62,3 @@ def stage_feeds(spark: SparkSession, read: Callable[[str], DataFrame], staging_r
               .when(F.coalesce("rows", F.lit(0)) > 0, F.lit(LOADED)).otherwise(F.lit(SKIPPED)))
     return out.select("batch_id", "feed", status.alias("status"),
                       F.coalesce("rows", F.lit(0)).cast("long").alias("rows"))
-
-
-def read_staged(spark: SparkSession, staging_root: str, feed: str) -> DataFrame:
-    return spark.read.schema(staging_schema(feed)).parquet(os.path.join(staging_root, f"stg_{feed}"))
