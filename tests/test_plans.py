@@ -20,8 +20,16 @@ def test_delivery_filter_is_pushed_to_the_scan(spark):
 
 
 def test_arrival_stream_reads_two_columns(spark, tmp_path):
-    from tillstar.streaming.batches import DeliveryStream
-    root = data_dir("sf0.001")
-    arrivals = DeliveryStream(spark, root, str(tmp_path / "wh")).arrivals()
-    assert arrivals.isStreaming
-    assert arrivals.columns == ["feed", "batch_id", "landed_at"]
+    from tillstar.streaming.arrivals import DeliveryArrivals
+    arrivals = DeliveryArrivals(spark, f"{tmp_path}/landing", f"{tmp_path}/state")
+    landed = arrivals.stream()
+    assert landed.isStreaming
+    assert landed.columns == ["feed", "batch_id", "announced", "landed", "last_landed"]
+    read_feed(spark, data_dir("sf0.001"), "orders", [2]).write.mode("append").parquet(
+        f"{arrivals.landing}/feed_orders.parquet")
+    query = landed.writeStream.format("noop").trigger(availableNow=True).option(
+        "checkpointLocation", f"{tmp_path}/checkpoint").start()
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(False)
+    schemas = [line for line in plan.split("ReadSchema: ")[1:] if "landed_at" in line.split("\n")[0]]
+    assert schemas and all("order_number" not in s.split("\n")[0] for s in schemas)

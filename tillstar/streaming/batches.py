@@ -1,13 +1,9 @@
 """Loading each delivery exactly once, in order, as soon as it has completely landed.
 
-The six cleaned feeds are read as file streams, keeping only ``batch_id`` and
-``landed_at`` (the scan reads two columns). Each micro-batch adds a per-delivery
-arrival summary to a progress table (one folder per epoch, overwritten if the
-epoch is replayed), then asks the warehouse loader to load every complete
-delivery not yet loaded. Each feed lands in ``landed_at`` order, but one feed may
-run ahead of another, so a delivery is complete once every feed has a row stamped
-after the delivery's run date; when the landing area is closed,
-:meth:`DeliveryStream.finish` loads the rest.
+:class:`~tillstar.streaming.arrivals.DeliveryArrivals` tells from the deliveries' manifests
+which of them are ready. After each micro-batch the warehouse loader loads the ready ones
+that it hasn't loaded yet, so a delivery without stores or categories is loaded in its own
+week, and one whose order lines are late waits for them.
 
 Exactly once: the loader skips deliveries whose run-log row says they were
 loaded, republishes a run that stopped after staging, and always loads in
@@ -16,88 +12,33 @@ delivery order; the stream checkpoint records which files were read.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.calendar import run_date
 from ..plans.loader import WarehouseLoader
-from ..schemas import feed_schema
-from ..sources.feeds import CLEANED_FEEDS, feed_path
-
-PROGRESS_SCHEMA = "feed string, batch_id bigint, rows bigint, last_landed timestamp_ntz, epoch bigint"
+from ..sources.feeds import CLEANED_FEEDS
+from .arrivals import DeliveryArrivals, follow
 
 
 class DeliveryStream:
-    """Watches ``landing`` and loads complete deliveries into the warehouse at ``warehouse_root``."""
+    """Watches ``landing`` and loads ready deliveries into the warehouse at ``warehouse_root``."""
 
     def __init__(self, spark: SparkSession, landing: str, warehouse_root: str):
-        self.spark = spark
-        self.landing = landing
         self.loader = WarehouseLoader(spark, landing, warehouse_root)
-        self.progress_path = f"{warehouse_root.rstrip('/')}/_loader/arrivals"
-
-    def arrivals(self, files_per_trigger: int | None = None) -> DataFrame:
-        """One streaming row per landed feed row: feed name, delivery and landing time."""
-        parts = []
-        for feed in CLEANED_FEEDS:
-            reader = self.spark.readStream.schema(feed_schema(feed))
-            if files_per_trigger:
-                reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-            parts.append(reader.parquet(feed_path(self.landing, feed))
-                         .select(F.lit(feed).alias("feed"), "batch_id", "landed_at"))
-        return reduce(DataFrame.unionByName, parts)
+        self.arrivals = DeliveryArrivals(spark, landing, f"{warehouse_root.rstrip('/')}/_loader/arrivals", CLEANED_FEEDS)
 
     def record(self, micro_batch: DataFrame, epoch: int) -> None:
-        """Add the micro-batch's arrivals to the progress table and load what is complete."""
-        summary = micro_batch.groupBy("feed", "batch_id").agg(
-            F.count(F.lit(1)).alias("rows"), F.max("landed_at").alias("last_landed"))
-        (summary.withColumn("epoch", F.lit(epoch).cast("long")).coalesce(1)
-         .write.mode("overwrite").parquet(f"{self.progress_path}/epoch={epoch}"))
-        self.load_complete()
+        """Take in a micro-batch's arrivals and load what is ready."""
+        self.arrivals.record(micro_batch, epoch)
+        self.load_ready()
 
-    def _progress(self) -> DataFrame | None:
-        if not self.loader.store.exists(self.progress_path):
-            return None
-        return self.spark.read.schema(PROGRESS_SCHEMA).parquet(self.progress_path)
-
-    def complete_batches(self, landing_closed: bool = False) -> list[int]:
-        """Deliveries whose every row has landed (all seen ones once the landing is closed)."""
-        progress = self._progress()
-        if progress is None:
-            return []
-        seen = progress.groupBy("batch_id").agg(F.max("last_landed").alias("last_landed"))
-        if not landing_closed:
-            latest = progress.groupBy("feed").agg(F.max("last_landed").alias("latest"))
-            horizon = latest.agg(F.min("latest").alias("horizon"), F.count(F.lit(1)).alias("feeds"))
-            seen = (seen.crossJoin(horizon).where(F.col("feeds") == len(CLEANED_FEEDS))
-                    .where(F.col("horizon") >= F.date_add(run_date("batch_id"), 1).cast("timestamp_ntz")))
-        # One row per delivery: a small list.
-        return sorted(r[0] for r in seen.select("batch_id").collect())
-
-    def load_complete(self, landing_closed: bool = False) -> list[int]:
-        """Load, in order, the complete deliveries not loaded yet, stopping at the first gap
-        before an incomplete lower delivery."""
-        complete = self.complete_batches(landing_closed)
-        if not complete:
-            return []
-        progress = self._progress()
-        pending = sorted(r[0] for r in progress.select("batch_id").distinct()
-                         .where(~F.col("batch_id").isin(complete)).collect())
-        if pending:
-            complete = [b for b in complete if b < pending[0]]
-        return self.loader.load(batches=complete, per_run=None)
+    def load_ready(self) -> list[int]:
+        """Load, in order, the ready deliveries not loaded yet; returns their numbers."""
+        # One number for each delivery: a short list.
+        ready = sorted(r[0] for r in self.arrivals.ready().select("batch_id").collect())
+        return self.loader.load(batches=ready, per_run=None) if ready else []
 
     def start(self, checkpoint: str, files_per_trigger: int | None = None,
               available_now: bool = True) -> StreamingQuery:
         """Start watching; ``available_now`` processes what has landed, then stops."""
-        writer = (self.arrivals(files_per_trigger).writeStream
-                  .foreachBatch(self.record).option("checkpointLocation", checkpoint))
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")
-        return writer.start()
-
-    def finish(self) -> list[int]:
-        """The landing area is closed: load every delivery still waiting."""
-        return self.load_complete(landing_closed=True)
+        return follow(self.arrivals.stream(files_per_trigger), self.record, checkpoint, available_now)
