@@ -48,7 +48,7 @@ def test_constraint_checks_count_planted_violations(spark):
     fact = STORE_SCHEMAS["fact_sales"]
     tables["fact_sales"] = spark.createDataFrame([
         (1, 20240101, 1, 5, 7, 100, 1, Decimal("0"), Decimal("1"), Decimal("1"), Decimal("0"),
-         Decimal("1"), dt.datetime(2024, 1, 2), "h", 202401, 10, "s", "c", None, None, None, 1, 0),
+         Decimal("1"), dt.datetime(2024, 1, 2), "h", 202401, 10, "s", "c", None, None, None, 1, 0, 10, 5, 7),
     ], fact)
     tables["fact_changelog"] = spark.createDataFrame([
         (1, 2, 100, "MERGE", dt.datetime(2024, 1, 9), None, "h", "job", None)],

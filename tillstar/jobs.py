@@ -1099,6 +1099,14 @@ def seven_dimension_star(spark: SparkSession, root: str) -> DataFrame:
                                  read_feeds(spark, root))
 
 
+def late_dimension_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Sales of a full load whose store, product or customer became known only afterwards."""
+    loader = WarehouseLoader(spark, root, _work_dir(spark, "repair"))
+    loader.load(per_run=None)
+    return loader.repair_unknown_members().select(
+        "ticket", "line_seq", "date_sk", "dimension", "business_key", "valid_from", "net_amount")
+
+
 # ---- baskets, master data changes, ticket totals ----------------------------------------
 
 def products_bought_together(spark: SparkSession, root: str) -> DataFrame:

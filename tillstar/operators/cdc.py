@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .facts import DELIVERED_IDS
+
 VERSION_COLS = ["store_id", "store_valid_from", "sku", "product_valid_from",
                 "customer_code", "customer_valid_from"]
 ROW_ID = ["batch_id", "ticket", "line_seq", "dup"]
@@ -35,7 +37,7 @@ CLASSIFIED_SCHEMA = T.StructType([
 def with_row_ids(rows: DataFrame) -> DataFrame:
     """Number exact repeats of a line within a delivery so every row has an identity."""
     w = Window.partitionBy("batch_id", "ticket", "line_seq").orderBy(
-        "row_hash", *VERSION_COLS, "date_sk")
+        "row_hash", *VERSION_COLS, "date_sk", *DELIVERED_IDS.values())
     return rows.withColumn("dup", F.row_number().over(w))
 
 

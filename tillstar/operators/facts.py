@@ -10,6 +10,8 @@ from ..functions.hashing import gross_amount, row_hash
 from .keys import as_of_batch_join
 
 DIMENSION_KEYS = {"store": "store_id", "product": "sku", "customer": "customer_code"}
+# The fact's columns for the ids a line was delivered with, known or not.
+DELIVERED_IDS = {"store": "delivered_store_id", "product": "delivered_product_id", "customer": "delivered_customer_id"}
 UNKNOWN_KEYS = {"store": -1, "product": "N/A", "customer": "N/A"}
 
 
@@ -96,4 +98,5 @@ def fact_shape(sales: DataFrame) -> DataFrame:
         F.col("customer_key").alias("customer_code"),
         F.col("store_valid_from"), F.col("product_valid_from"), F.col("customer_valid_from"),
         "store_start", "product_start", "customer_start",
+        *[F.col(f"{d}_id").alias(c) for d, c in DELIVERED_IDS.items()],
         "quantity", "unit_price", "gross_amount", "discount_amount", "net_amount", "row_hash")

@@ -21,12 +21,15 @@ with the same warehouse as an uninterrupted load.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.calendar import run_time
 from ..operators import dimensions, quality
 from ..operators.keys import assign_surrogate_keys
+from ..operators.repairs import apply_repairs, find_repairs
 from ..schemas import STAR_TABLES
 from ..session import materialize
 from ..sources.feeds import CLEANED_FEEDS, read_feeds
@@ -38,6 +41,7 @@ SK = {"store": "store_sk", "product": "product_sk", "customer": "customer_sk"}
 DIM_TABLE = {"store": "dim_store", "product": "dim_product", "customer": "dim_customer"}
 KEYS = {"store": "store_id", "product": "sku", "customer": "customer_code"}
 MAX_MESSAGE = 4000
+REPAIR = "repair-"  # marks the staging folders of repairs
 GENERATION_SCHEMA = "generation int, reset_after_run_id bigint"
 
 
@@ -142,6 +146,9 @@ class WarehouseLoader:
         for run in sorted(self.store._children(f"{self.store.root}/_staging")):
             if not run.startswith(prefix) or not self.store.is_staged(run):
                 continue
+            if REPAIR in run:
+                self.store.publish(run)
+                continue
             first, last = (int(x) for x in run.split("-")[2:4])
             batches = [b for b in range(first, last + 1)]
             staged_batches = self._staged_batches(run) or batches
@@ -179,6 +186,33 @@ class WarehouseLoader:
             self._log_failure(batches, err)
             raise
 
+    # ---- repairs -----------------------------------------------------------------------
+
+    def repair_unknown_members(self, stop_after_moves: int | None = None) -> DataFrame:
+        """Point stored sales from unknown members to those that later deliveries brought.
+
+        Rewrites only the fact months that hold such sales and returns what changed, also kept
+        in ``dimension_repairs``. A second repair finds nothing. A repair stopped while it
+        publishes is finished before the next load or repair. ``stop_after_moves`` interrupts
+        publishing after that many moves, as a crash would.
+        """
+        self._finish_staged_runs()
+        number = self.store.read("dimension_repairs").agg(F.max("repair")).first()[0] or 0
+        fact = self.store.read("fact_sales")
+        found = find_repairs(fact, {d: self.store.read(t) for d, t in DIM_TABLE.items()},
+                             {d: self.store.read(f"{d}_key_map") for d in ("product", "customer")})
+        run = f"{self._run_name([0])[:len('g00000-')]}{REPAIR}{uuid.uuid4().hex[:12]}"
+        self.store.stage(run, "dimension_repairs", found.withColumn("repair", F.lit(number + 1).cast("long")))
+        repairs = self.spark.read.schema(STORE_SCHEMAS["dimension_repairs"]).parquet(
+            f"{self.store.staging_path(run)}/dimension_repairs")
+        # A short list; as literals they prune the fact's other partitions from the scan.
+        months = [r[0] for r in repairs.select("month").distinct().collect()]
+        if months:
+            self.store.stage(run, "fact_sales", apply_repairs(fact.where(F.col("month").isin(months)), repairs))
+            self.store.mark_staged(run)
+            self.store.publish(run, stop_after=stop_after_moves)
+        return self.store.read("dimension_repairs").where(F.col("repair") == number + 1)
+
     # ---- run log ---------------------------------------------------------------------
 
     def _run_rows(self, run: str) -> DataFrame:

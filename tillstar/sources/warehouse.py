@@ -16,13 +16,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ..operators.facts import DELIVERED_IDS
 from ..schemas import WAREHOUSE_SCHEMAS
 
 STAGED_MARKER = "_STAGED"
 
 # Extra columns the loader keeps beside the declared warehouse columns: the
 # delivery that opened and closed each version, each fact line's business keys,
-# version dates, origin delivery and repeat number, and the fact's month.
+# version dates, origin delivery, repeat number and delivered ids, and the fact's month.
 _VERSION_EXTRA = [T.StructField("start_batch", T.LongType()), T.StructField("close_batch", T.LongType())]
 STORE_SCHEMAS: dict[str, T.StructType] = {
     "dim_date": WAREHOUSE_SCHEMAS["dim_date"],
@@ -37,7 +38,8 @@ STORE_SCHEMAS: dict[str, T.StructType] = {
         T.StructField("store_valid_from", T.DateType()),
         T.StructField("product_valid_from", T.DateType()),
         T.StructField("customer_valid_from", T.DateType()),
-        T.StructField("origin_batch", T.LongType()), T.StructField("dup", T.IntegerType())]),
+        T.StructField("origin_batch", T.LongType()), T.StructField("dup", T.IntegerType()),
+        *[T.StructField(c, T.LongType()) for c in DELIVERED_IDS.values()]]),
     "customer_key_map": WAREHOUSE_SCHEMAS["customer_key_map"],
     "product_key_map": T.StructType([f for f in WAREHOUSE_SCHEMAS["product_key_map"].fields
                                      if f.name != "unit"]),
@@ -52,6 +54,14 @@ STORE_SCHEMAS: dict[str, T.StructType] = {
     "fact_stats": T.StructType([T.StructField("stored_tickets", T.LongType())]),
     "fact_changelog": WAREHOUSE_SCHEMAS["fact_changelog"],
     "run_log": WAREHOUSE_SCHEMAS["run_log"],
+    # Fact lines pointed from an unknown member to a known one, by the repair that did it.
+    "dimension_repairs": T.StructType([
+        T.StructField("repair", T.LongType()), T.StructField("sale_sk", T.LongType()),
+        T.StructField("month", T.IntegerType()), T.StructField("ticket", T.LongType()),
+        T.StructField("line_seq", T.LongType()), T.StructField("date_sk", T.IntegerType()),
+        T.StructField("dimension", T.StringType()), T.StructField("business_key", T.StringType()),
+        T.StructField("valid_from", T.DateType()), T.StructField("member_sk", T.LongType()),
+        T.StructField("net_amount", T.DecimalType(12, 2))]),
     "rejected_records": T.StructType([
         T.StructField("table_name", T.StringType()), T.StructField("batch_id", T.LongType()),
         T.StructField("error_reason", T.StringType()), T.StructField("raw_data", T.StringType()),
@@ -64,7 +74,8 @@ STORE_SCHEMAS: dict[str, T.StructType] = {
 
 # How each table is partitioned on disk (None: rewritten whole).
 PARTITIONS = {"fact_sales": "month", "fact_changelog": "batch_id", "run_log": "batch_id",
-              "rejected_records": "batch_id", "orphan_records": "batch_id"}
+              "rejected_records": "batch_id", "orphan_records": "batch_id",
+              "dimension_repairs": "repair"}
 
 STAR = ["dim_date", "dim_store", "dim_product", "dim_customer", "fact_sales",
         "customer_key_map", "product_key_map"]
