@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import quality, reports
+from .operators import dimensions, quality, reports
 from .operators.keys import assign_surrogate_keys
 from .plans.clean import CleanBatches
 from .plans.history import WarehouseHistory
@@ -138,8 +138,9 @@ SELECT 'orders', order_id, batch_id, 'order_date', order_date FROM feed_orders W
 # ---- quarantine ---------------------------------------------------------------------
 
 def quarantine_records(spark: SparkSession, root: str) -> DataFrame:
-    """Every rejected row of every delivery: table, all reasons, raw JSON row, time."""
-    return clean_layer(spark, root).quarantine()
+    """The stored quarantine of a full load: each rejected row's table, all reasons, raw JSON row, time."""
+    return loaded_warehouse(spark, root).store.read("rejected_records").select(
+        "table_name", "batch_id", "error_reason", "raw_data", "rejection_time")
 
 
 def rejection_summary_by_batch(spark: SparkSession, root: str) -> DataFrame:
@@ -607,21 +608,17 @@ def key_map_seed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def key_map_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """The key maps after every delivery: per id, the latest delivery's business key."""
-    h = history(spark, root)
-    parts = []
-    for m in ("customer", "product"):
-        latest = h.key_map_entries[m].groupBy("source_id").agg(
-            F.max_by(F.struct("business_key", "batch_id"), "batch_id").alias("e"))
-        parts.append(latest.select(F.lit(m).alias("map_name"), "source_id",
-                                   "e.business_key", "e.batch_id"))
+    """The stored key maps after every delivery: per id, the latest delivery's business key."""
+    store = loaded_warehouse(spark, root).store
+    parts = [store.read(f"{m}_key_map").select(F.lit(m).alias("map_name"), "source_id", "business_key", "batch_id")
+             for m in ("customer", "product")]
     return parts[0].unionByName(parts[1])
 
 
 def _scd2(spark: SparkSession, root: str, dim: str, cols: list[str]) -> DataFrame:
-    h = history(spark, root)
-    key = {"store": "store_id", "product": "sku", "customer": "customer_code"}[dim]
-    return h.actions(dim).select("batch_id", key, "action", "valid_from", "valid_to", *cols)
+    spec = dimensions.SPECS[dim]
+    actions = dimensions.scd2_actions(loaded_warehouse(spark, root).versions(dim), spec)
+    return actions.select("batch_id", spec.key, "action", "valid_from", "valid_to", *cols)
 
 
 def scd2_customer(spark: SparkSession, root: str) -> DataFrame:
@@ -751,8 +748,8 @@ def calendar_build(spark: SparkSession, root: str) -> DataFrame:
 
 
 def calendar_extend(spark: SparkSession, root: str) -> DataFrame:
-    """The date dimension after all deliveries: later sale dates it lacked added, gaps left."""
-    return history(spark, root).calendar_final()
+    """The stored date dimension after all deliveries: later sale dates it lacked added, gaps left."""
+    return loaded_warehouse(spark, root).store.read("dim_date")
 
 
 def ticket_split(spark: SparkSession, root: str) -> DataFrame:
@@ -797,29 +794,27 @@ def cdc_update_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_audit(spark: SparkSession, root: str) -> DataFrame:
-    """One audit row per load run with status, rows processed and message."""
-    return history(spark, root).run_audit()
+    """The run log of a full load: a row for each delivery with status, rows processed and message."""
+    return loaded_warehouse(spark, root).store.read("run_log").select(
+        "run_id", "batch_id", "logged_at", "job", "status", "rows_processed", "message")
 
 
 def incremental_load(spark: SparkSession, root: str) -> DataFrame:
-    """Per delta delivery applied: status, versions opened and fact upsert counts."""
-    return history(spark, root).load_runs().select(
-        "batch_id", "status", "versions_opened", "new_tickets", "inserted_lines",
-        "updated_lines", "appended_lines", "rows_processed")
+    """Load all deliveries into a stored warehouse and report on each later one."""
+    return loaded_warehouse(spark, root).load_report()
 
 
 def initial_load(spark: SparkSession, root: str) -> DataFrame:
-    """The fact rows the initial load writes, by business keys."""
-    h = history(spark, root)
-    return h.fact_rows.where(F.col("batch_id") == h.initial_batch).select(
-        "ticket", "line_seq", "date_sk", "store_id", "sku", "customer_code", "quantity",
-        "unit_price", "gross_amount", "discount_amount", "net_amount", "row_hash")
+    """Build a stored star from the initial delivery alone; returns its fact by business keys."""
+    loader = WarehouseLoader(spark, root, _work_dir(spark, "initial"))
+    loader.load(batches=[loader.initial_batch])
+    return loader.fact_by_business_keys().drop(
+        "store_valid_from", "product_valid_from", "customer_valid_from", "last_updated")
 
 
 def load_all_batches(spark: SparkSession, root: str) -> DataFrame:
-    """The final fact table after the initial load and every delta, by business keys and versions."""
-    return history(spark, root).final_fact.select(*FACT_COLUMNS[:9], *FACT_COLUMNS[9:],
-                                                  "last_updated")
+    """Load all deliveries into a stored warehouse; returns its fact by business keys and versions."""
+    return loaded_warehouse(spark, root).fact_by_business_keys()
 
 
 # ---- reports over the loaded fact ------------------------------------------------------
@@ -906,10 +901,9 @@ def absent_tickets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orphan_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Per delta delivery, clean headers without clean lines and lines without a header."""
-    h = history(spark, root)
-    o = quality.orphans(h.clean_table("clean_orders"), h.clean_table("clean_order_lines"))
-    return o.where(F.col("batch_id") > h.initial_batch)
+    """The stored orphans of a full load: clean headers without clean lines and lines without a header."""
+    return loaded_warehouse(spark, root).store.read("orphan_records").select(
+        "batch_id", "source_table", "identifier", "reason", "detected_at")
 
 
 def survivor_chain_resolution(spark: SparkSession, root: str) -> DataFrame:

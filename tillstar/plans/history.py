@@ -8,7 +8,7 @@ that id. :class:`WarehouseHistory` therefore derives, in one plan per stage,
 what every delivery of the run did: dimension versions with the delivery that
 opened and closed each, key-map intervals, fact-shaped rows of every delivery
 resolved against the dimensions *as that delivery saw them*, and the CDC action
-of every line. Per-delivery reports (actions, counts, change log, run audit)
+of every line. Per-delivery reports (actions, counts, change log)
 and the final warehouse tables are projections of these.
 
 Stages reused by several consumers are materialised in the shared checkpoint
@@ -275,36 +275,6 @@ class WarehouseHistory:
                  .select(date_from_sk("date_sk").alias("d")).select(*date_attributes("d")))
         return base.unionByName(added)
 
-    # ---- run audit ------------------------------------------------------------------------
-
-    def load_runs(self) -> DataFrame:
-        """One row per applied delivery: the numbers the run log and load report carry."""
-        counts = self.cdc_counts()
-        opened = None
-        for dim in ("store", "product", "customer"):
-            a = self.actions(dim).where(F.col("action").isin("insert", "open")).groupBy(
-                "batch_id").agg(F.count(F.lit(1)).alias("_n"))
-            opened = a if opened is None else opened.unionByName(a)
-        opened = opened.groupBy("batch_id").agg(F.sum("_n").alias("versions_opened"))
-        return (counts.join(opened, "batch_id", "left")
-                .withColumn("versions_opened", F.coalesce("versions_opened", F.lit(0)).cast("long"))
-                .withColumn("status", F.lit(STATUS_OK)))
-
-    def run_audit(self) -> DataFrame:
-        initial = (self.fact_rows.where(F.col("batch_id") == self.initial_batch)
-                   .agg(F.count(F.lit(1)).alias("rows_processed"))
-                   .select(F.lit(self.initial_batch).cast("long").alias("batch_id"),
-                           F.lit(INITIAL_JOB).alias("job"), "rows_processed"))
-        deltas = self.cdc_counts().select("batch_id", F.lit(INCREMENTAL_JOB).alias("job"),
-                                          "rows_processed")
-        runs = initial.unionByName(deltas)
-        return runs.select(
-            F.col("batch_id").alias("run_id"), "batch_id",
-            run_time("batch_id").alias("logged_at"), "job", F.lit(STATUS_OK).alias("status"),
-            F.col("rows_processed").cast("long").alias("rows_processed"),
-            F.format_string("lote %d cargado: %d filas", F.col("batch_id"),
-                            F.col("rows_processed")).alias("message"))
-
 
 class _LazyVersions:
     """Dimension name -> materialised versions, built when first asked for."""

@@ -22,8 +22,9 @@ with the same warehouse as an uninterrupted load.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import run_time
@@ -299,6 +300,7 @@ class WarehouseLoader:
             from .history import fact_changelog
             first_id = self.store.read("fact_changelog").agg(F.max("change_id")).first()[0] or 0
             out["fact_changelog"] = fact_changelog(h, first_id=first_id)
+            out["load_counts"] = h.cdc_counts()
             out["orphan_records"] = quality.orphans(h.clean_table("clean_orders"),
                                                     h.clean_table("clean_order_lines"))
         if isinstance(clean, CleanBatches):  # a stored clean layer has no rejected rows
@@ -398,6 +400,30 @@ class WarehouseLoader:
 
     # ---- reading the result ----------------------------------------------------------
 
+    def versions(self, dimension: str) -> DataFrame:
+        """The published versions of a dimension's known members; ``is_first`` marks each one's first."""
+        # A member has at most one version for each delivery.
+        of_member = Window.partitionBy(KEYS[dimension])
+        stored = self.store.read(DIM_TABLE[dimension]).where(F.col(SK[dimension]) != -1)
+        return stored.withColumn("is_first", F.col("start_batch") == F.min("start_batch").over(of_member))
+
+    def load_report(self) -> DataFrame:
+        """What loading each later delivery came to: its last status, versions opened, fact changes.
+
+        A delivery whose load failed shows the status of the failure and no changes.
+        """
+        _, since = self._generation()
+        runs = (self.store.read("run_log").where((F.col("run_id") > since) & (F.col("batch_id") != self.initial_batch))
+                .groupBy("batch_id").agg(F.max_by("status", "run_id").alias("status")))
+        opened = reduce(DataFrame.unionByName, [self.store.read(t).where(F.col(SK[d]) != -1).select("start_batch")
+                                                for d, t in DIM_TABLE.items()])
+        opened = opened.groupBy(F.col("start_batch").alias("batch_id")).agg(F.count("*").alias("versions_opened"))
+        changes = ["versions_opened", "new_tickets", "inserted_lines", "updated_lines", "appended_lines", "rows_processed"]
+        report = runs.join(opened, "batch_id", "left").join(self.store.read("load_counts"), "batch_id", "left")
+        loaded = F.col("status") == STATUS_OK
+        return report.select("batch_id", "status", *[
+            F.when(loaded, F.coalesce(c, F.lit(0))).otherwise(0).cast("long").alias(c) for c in changes])
+
     def fact_by_business_keys(self) -> DataFrame:
         """The published fact table in business-key vocabulary (no surrogate keys)."""
         f = self.store.read("fact_sales")
@@ -413,6 +439,5 @@ def _maybe_stop(run: str, writes: int, stop_after: int | None) -> None:
 
 
 def _by_batch():
-    from pyspark.sql import Window
     # Ranks the few run-log rows of one run.
     return Window.orderBy("batch_id")

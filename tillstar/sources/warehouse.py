@@ -54,6 +54,10 @@ STORE_SCHEMAS: dict[str, T.StructType] = {
     "fact_stats": T.StructType([T.StructField("stored_tickets", T.LongType())]),
     "fact_changelog": WAREHOUSE_SCHEMAS["fact_changelog"],
     "run_log": WAREHOUSE_SCHEMAS["run_log"],
+    # What each later delivery did to the fact.
+    "load_counts": T.StructType([T.StructField(c, T.LongType()) for c in [
+        "batch_id", "new_tickets", "inserted_lines", "updated_lines", "appended_lines", "unchanged_lines",
+        "absent_tickets", "rows_processed"]]),
     # Fact lines pointed from an unknown member to a known one, by the repair that did it.
     "dimension_repairs": T.StructType([
         T.StructField("repair", T.LongType()), T.StructField("sale_sk", T.LongType()),
@@ -75,7 +79,7 @@ STORE_SCHEMAS: dict[str, T.StructType] = {
 # How each table is partitioned on disk (None: rewritten whole).
 PARTITIONS = {"fact_sales": "month", "fact_changelog": "batch_id", "run_log": "batch_id",
               "rejected_records": "batch_id", "orphan_records": "batch_id",
-              "dimension_repairs": "repair"}
+              "dimension_repairs": "repair", "load_counts": "batch_id"}
 
 STAR = ["dim_date", "dim_store", "dim_product", "dim_customer", "fact_sales",
         "customer_key_map", "product_key_map"]
