@@ -8,6 +8,8 @@ names and serves as an independent check of the Spark plan.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from .plans.history import WarehouseHistory
 from .plans.loader import WarehouseLoader
 from .sources.feeds import CLEANED_FEEDS, read_feed, read_feeds
 
+_log = logging.getLogger(__name__)
+
 
 def clean_layer(spark: SparkSession, root: str) -> CleanBatches:
     return CleanBatches(read_feeds(spark, root, CLEANED_FEEDS))
@@ -886,6 +890,35 @@ def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
     return reports.frequent_products(read_feed(spark, root, "order_details"))
 
 
+def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Every known customer scored by how recently, how often and for how much they bought."""
+    from .operators import customers
+    return customers.customer_segments(_final(spark, root)[1])
+
+
+def price_change_effect(spark: SparkSession, root: str) -> DataFrame:
+    """What each product sold in the four weeks before and after every change of its list price."""
+    from .operators import prices
+    h, f = _final(spark, root)
+    return prices.price_change_effect(f, h.versions["product"])
+
+
+def sales_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Each store's weekly net sales per category, forecast for the quarter after a cutoff.
+
+    The forecasts are stored with their errors beside those of repeating the last week.
+    """
+    from .operators import forecast
+    h, f = _final(spark, root)
+    sales = reports.with_category(f, h.versions["product"])
+    work = _work_dir(spark, "forecast")
+    forecast.forecast_sales(sales).write.parquet(f"{work}/sales_forecast")
+    forecasts = spark.read.parquet(f"{work}/sales_forecast")
+    forecast.forecast_errors(sales, forecasts).write.parquet(f"{work}/forecast_errors")
+    _log.info("squared errors: %s", spark.read.parquet(f"{work}/forecast_errors").first())
+    return forecasts
+
+
 # ---- change log, absent tickets, orphans, survivor chains ----------------------------
 
 def fact_changelog(spark: SparkSession, root: str) -> DataFrame:
@@ -1033,6 +1066,13 @@ def duplicate_customer_matcher(spark: SparkSession, root: str) -> DataFrame:
     return match_duplicates(read_feed(spark, root, "customers"))
 
 
+def match_signup_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Each hand-typed sign-up card with the known customer it most likely belongs to."""
+    from .operators.signups import match_cards
+    signups, reviews = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("customer_signups", "duplicate_reviews"))
+    return match_cards(signups, read_feed(spark, root, "customers"), reviews)
+
+
 def replay_loaded_batch(spark: SparkSession, root: str) -> DataFrame:
     """Per delta delivery, what re-applying it right after its load changes: all zero
     when loading is idempotent."""
