@@ -9,7 +9,6 @@ from collections import Counter
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from tillstar import jobs
 from tillstar.operators.constraints import check_warehouse
@@ -109,8 +108,7 @@ def test_restart_finishes_like_an_uninterrupted_load(spark, root, stop_after_wri
     assert sorted(r["batch_id"] for r in log if r["status"] == "EXITO") == deliveries
     changes = loader.store.read("fact_changelog")
     assert changes.select("change_id").distinct().count() == changes.count()
-    assert changes.count() == jobs.fact_changelog(spark, root).where(
-        F.col("change_type") != "DELETE").count()
+    assert changes.count() == jobs.fact_changelog(spark, root).count()
     stats = loader.store.read("fact_stats").first()
     assert stats["stored_tickets"] == loader.store.read("fact_sales").select("ticket").distinct().count()
 

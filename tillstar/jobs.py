@@ -922,9 +922,9 @@ def sales_forecast(spark: SparkSession, root: str) -> DataFrame:
 # ---- change log, absent tickets, orphans, survivor chains ----------------------------
 
 def fact_changelog(spark: SparkSession, root: str) -> DataFrame:
-    """Every fact change of every delta load, absent tickets logged as informational deletes."""
-    from .plans.history import fact_changelog as changelog
-    return changelog(history(spark, root), log_absent=True)
+    """The stored log of a full load: every fact change, and absent tickets as informational deletes."""
+    return loaded_warehouse(spark, root).store.read("fact_changelog").select(
+        "change_id", "batch_id", "ticket", "change_type", "changed_at", "old_hash", "new_hash", "job", "detail")
 
 
 def absent_tickets(spark: SparkSession, root: str) -> DataFrame:

@@ -41,13 +41,15 @@ class StoredState:
 
     ``versions`` per dimension (loader columns, unknown members excluded),
     ``key_maps`` entries (source_id, business_key, batch_id) per map,
-    ``fact_lines`` in fact-row vocabulary (origin delivery as ``batch_id``) and the
-    number of distinct stored tickets.
+    ``fact_lines`` in fact-row vocabulary (origin delivery as ``batch_id``), of the
+    loaded tickets at least, the number of distinct stored tickets, and each stored
+    ticket once with its first delivery.
     """
     versions: dict[str, DataFrame]
     key_maps: dict[str, DataFrame]
     fact_lines: DataFrame
     stored_tickets: int
+    tickets: DataFrame
 
 
 class WarehouseHistory:
@@ -318,8 +320,10 @@ def absent_tickets(history: WarehouseHistory, limit: int = 10) -> DataFrame:
     smallest tickets, doubled until they hold as many absent ones for every delivery as
     it is to list; (ticket, delivery) rows are generated for these candidates alone.
     """
-    firsts = materialize(history.classified.groupBy("ticket").agg(
-        F.min("batch_id").alias("first_batch")))
+    firsts = materialize(history.classified.where(F.col("batch_id") == F.col("first_batch"))
+                         .select("ticket", "first_batch").distinct())
+    if history.stored is not None:
+        firsts = history.stored.tickets.select("ticket", "first_batch").unionByName(firsts)
     mentions = materialize(history.fact_delta().select("batch_id", "ticket").distinct())
     batches = history.delta_batches()
     last = batches.agg(F.max("batch_id")).first()[0]

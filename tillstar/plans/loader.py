@@ -244,6 +244,25 @@ class WarehouseLoader:
 
     # ---- computing a run -------------------------------------------------------------
 
+    def ticket_index(self) -> DataFrame:
+        """The stored months of every ticket; worked out from the fact where none are stored yet."""
+        if self.store.exists(self.store.path("ticket_months")):
+            return self.store.read("ticket_months")
+        fact = self.store.read("fact_sales")
+        first = fact.groupBy("ticket").agg(F.min("origin_batch").alias("first_batch"))
+        return _months_of_tickets(fact.withColumn("batch_id", F.col("origin_batch")).join(first, "ticket"))
+
+    def stored_months(self, tickets: DataFrame) -> list[int]:
+        """The fact months that hold lines of the given tickets: a short list, as the calendar is."""
+        span = tickets.agg(F.min("ticket"), F.max("ticket")).first()
+        index = self.ticket_index().where(F.col("ticket").between(*span))  # skips files of other tickets
+        found = index.join(tickets, "ticket", "left_semi").select(F.explode("months").alias("month"))
+        return sorted(r["month"] for r in found.distinct().collect())
+
+    def stored_lines(self, tickets: DataFrame) -> DataFrame:
+        """The stored fact's months with lines of the given tickets; the scan reads no other month."""
+        return self.store.read("fact_sales").where(F.col("month").isin(self.stored_months(tickets)))
+
     def _stored_state(self) -> StoredState | None:
         versions = {}
         for dim, table in DIM_TABLE.items():
@@ -253,13 +272,12 @@ class WarehouseLoader:
         maps = {"customer": self.store.read("customer_key_map"),
                 "product": self.store.read("product_key_map")}
         fact = self.store.read("fact_sales")
-        lines = fact.select("ticket", "line_seq", "dup", F.col("origin_batch").alias("batch_id"),
-                            "store_id", "store_valid_from", "sku", "product_valid_from",
-                            "customer_code", "customer_valid_from", "row_hash", "net_amount")
         stats = self.store.read("fact_stats").first()
         # A warehouse written without the running count falls back to counting once.
         tickets = stats[0] if stats is not None else fact.select("ticket").distinct().count()
-        return StoredState(versions=versions, key_maps=maps, fact_lines=lines, stored_tickets=tickets)
+        firsts = self.ticket_index().where("is_first").select("ticket", F.col("batch_id").alias("first_batch"))
+        return StoredState(versions=versions, key_maps=maps, fact_lines=_as_fact_rows(fact),
+                           stored_tickets=tickets, tickets=firsts)
 
     def _clean(self, batches: list[int], survivors: DataFrame | None, units: DataFrame | None):
         """The clean tables of the run's deliveries."""
@@ -273,6 +291,11 @@ class WarehouseLoader:
         clean = self._clean(batches, survivors, units)
         h = WarehouseHistory(clean, self.initial_batch, stored=state)
         fact_base = self.store.read("fact_sales")
+        known_lines = None
+        if state:
+            loaded = h.clean_table("clean_orders").select(F.col("order_id").alias("ticket")).distinct()
+            known_lines = self.stored_lines(loaded)
+            state.fact_lines = _as_fact_rows(known_lines)
         h.sale_sk_base = (fact_base.agg(F.max("sale_sk")).first()[0] or 0) if state else 0
 
         out: dict[str, DataFrame] = {}
@@ -295,11 +318,14 @@ class WarehouseLoader:
         from ..functions.calendar import date_attributes, date_from_sk
         out["dim_date"] = calendar.unionByName(
             added.select(date_from_sk("date_sk").alias("d")).select(*date_attributes("d")))
-        out["fact_sales"] = self._fact_partitions(h, fact_base if state else None, version_sks)
+        out["fact_sales"] = self._fact_partitions(h, known_lines, version_sks)
+        out["ticket_months"] = _months_of_tickets(h.stored_lines)
+        if state is not None and not self.store.exists(self.store.path("ticket_months")):
+            out["ticket_months"] = self.ticket_index().unionByName(out["ticket_months"])
         if state is not None:
             from .history import fact_changelog
             first_id = self.store.read("fact_changelog").agg(F.max("change_id")).first()[0] or 0
-            out["fact_changelog"] = fact_changelog(h, first_id=first_id)
+            out["fact_changelog"] = fact_changelog(h, log_absent=True, first_id=first_id)
             out["load_counts"] = h.cdc_counts()
             out["orphan_records"] = quality.orphans(h.clean_table("clean_orders"),
                                                     h.clean_table("clean_order_lines"))
@@ -351,10 +377,11 @@ class WarehouseLoader:
         table = table.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).unionByName(udf)
         return table, allv.select(spec.key, "start_batch", sk)
 
-    def _fact_partitions(self, h: WarehouseHistory, stored_fact: DataFrame | None,
+    def _fact_partitions(self, h: WarehouseHistory, known_lines: DataFrame | None,
                          version_sks: dict[str, DataFrame]) -> DataFrame:
         """Rows of every fact month the run touches: stored rows of those months with
-        their updates applied, plus the run's new lines."""
+        their updates applied, plus the run's new lines. ``known_lines`` are the stored
+        months in which updated lines can be."""
         from ..operators.reports import month_of
         new = h.stored_lines.withColumn("last_updated", run_time("batch_id"))
         for dim in ("store", "product", "customer"):
@@ -371,13 +398,15 @@ class WarehouseLoader:
                         F.col("target_line_seq").alias("_ts"), F.col("target_dup").alias("_td"))
                .agg(F.max_by(F.struct("quantity", "unit_price", "gross_amount", "discount_amount",
                                       "net_amount", "row_hash", "batch_id"), "batch_id").alias("u")))
-        if stored_fact is not None:
-            touched_months = (stored_fact.join(ups, (stored_fact["ticket"] == ups["_t"])
-                                               & (stored_fact["origin_batch"] == ups["_tb"])
-                                               & (stored_fact["line_seq"] == ups["_ts"])
-                                               & (stored_fact["dup"] == ups["_td"]), "left_semi")
-                              .select("month").unionByName(lines.select("month")).distinct())
-            kept = stored_fact.join(touched_months, "month", "left_semi")
+        if known_lines is not None:
+            updated = known_lines.join(ups, (known_lines["ticket"] == ups["_t"])
+                                       & (known_lines["origin_batch"] == ups["_tb"])
+                                       & (known_lines["line_seq"] == ups["_ts"])
+                                       & (known_lines["dup"] == ups["_td"]), "left_semi")
+            # A short list; as literals they prune the fact's other months from the scan.
+            months = [r[0] for r in updated.select("month").unionByName(
+                h.stored_lines.select(month_of().alias("month"))).distinct().collect()]
+            kept = self.store.read("fact_sales").where(F.col("month").isin(months))
             lines = kept.select(*cols).unionByName(lines)
         joined = lines.join(ups, (lines["ticket"] == ups["_t"]) & (lines["origin_batch"] == ups["_tb"])
                             & (lines["line_seq"] == ups["_ts"]) & (lines["dup"] == ups["_td"]), "left")
@@ -438,6 +467,21 @@ def _maybe_stop(run: str, writes: int, stop_after: int | None) -> None:
         raise InterruptedError(f"run {run} stopped after {writes} writes")
 
 
+def _as_fact_rows(stored: DataFrame) -> DataFrame:
+    """Stored fact lines as change capture compares them."""
+    return stored.select("ticket", "line_seq", "dup", F.col("origin_batch").alias("batch_id"),
+                         "store_id", "store_valid_from", "sku", "product_valid_from",
+                         "customer_code", "customer_valid_from", "row_hash", "net_amount")
+
+
+def _months_of_tickets(lines: DataFrame) -> DataFrame:
+    """The months of the lines that each delivery added to each ticket."""
+    from ..operators.reports import month_of
+    return lines.groupBy("batch_id", "ticket").agg(
+        F.sort_array(F.collect_set(month_of())).alias("months"),
+        F.max(F.col("batch_id") == F.col("first_batch")).alias("is_first"))
+
+
 def _by_batch():
     # Ranks the few run-log rows of one run.
     return Window.orderBy("batch_id")

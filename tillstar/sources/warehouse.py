@@ -52,6 +52,11 @@ STORE_SCHEMAS: dict[str, T.StructType] = {
                                    T.StructField("has_unit", T.BooleanType())]),
     # Running count of distinct stored tickets, so a run never counts the whole fact.
     "fact_stats": T.StructType([T.StructField("stored_tickets", T.LongType())]),
+    # The fact months of the lines each delivery added to a ticket, so that a ticket sent again
+    # is looked up in its own months. ``is_first`` marks the delivery that brought the ticket.
+    "ticket_months": T.StructType([
+        T.StructField("batch_id", T.LongType()), T.StructField("ticket", T.LongType()),
+        T.StructField("months", T.ArrayType(T.IntegerType())), T.StructField("is_first", T.BooleanType())]),
     "fact_changelog": WAREHOUSE_SCHEMAS["fact_changelog"],
     "run_log": WAREHOUSE_SCHEMAS["run_log"],
     # What each later delivery did to the fact.
@@ -79,11 +84,11 @@ STORE_SCHEMAS: dict[str, T.StructType] = {
 # How each table is partitioned on disk (None: rewritten whole).
 PARTITIONS = {"fact_sales": "month", "fact_changelog": "batch_id", "run_log": "batch_id",
               "rejected_records": "batch_id", "orphan_records": "batch_id",
-              "dimension_repairs": "repair", "load_counts": "batch_id"}
+              "dimension_repairs": "repair", "load_counts": "batch_id", "ticket_months": "batch_id"}
 
 STAR = ["dim_date", "dim_store", "dim_product", "dim_customer", "fact_sales",
         "customer_key_map", "product_key_map"]
-STATE = ["survivor_map", "product_units", "fact_stats"]
+STATE = ["survivor_map", "product_units", "fact_stats", "ticket_months"]
 LOGS = ["fact_changelog", "run_log"]
 QUARANTINE = ["rejected_records", "orphan_records"]
 
