@@ -313,17 +313,20 @@ def _absent_counts(tickets: DataFrame, mentions: DataFrame, batches: DataFrame)
             .select("batch_id", (F.col("_stored") - F.coalesce("_m", F.lit(0))).alias("absent")))
 
 
-def absent_tickets(history: WarehouseHistory, limit: int = 10) -> DataFrame:
+def absent_tickets(history: WarehouseHistory, limit: int = 10, stored: DataFrame | None = None) -> DataFrame:
     """Per delta delivery, the ``limit`` smallest stored tickets it does not mention.
 
     A delivery with fewer absent tickets lists all of them. The candidates are the
     smallest tickets, doubled until they hold as many absent ones for every delivery as
     it is to list; (ticket, delivery) rows are generated for these candidates alone.
+    ``stored`` are the tickets of earlier loads with their first delivery.
     """
-    firsts = materialize(history.classified.where(F.col("batch_id") == F.col("first_batch"))
-                         .select("ticket", "first_batch").distinct())
-    if history.stored is not None:
-        firsts = history.stored.tickets.select("ticket", "first_batch").unionByName(firsts)
+    rows = history.classified
+    if stored is not None:
+        rows = rows.where(F.col("batch_id") == F.col("first_batch"))
+    firsts = materialize(rows.groupBy("ticket").agg(F.min("batch_id").alias("first_batch")))
+    if stored is not None:
+        firsts = stored.select("ticket", "first_batch").unionByName(firsts)
     mentions = materialize(history.fact_delta().select("batch_id", "ticket").distinct())
     batches = history.delta_batches()
     last = batches.agg(F.max("batch_id")).first()[0]
@@ -370,7 +373,8 @@ def fact_changelog(history: WarehouseHistory, log_absent: bool = False,
         F.lit(2).alias("_kind"))
     rows = ins.unionByName(upd).unionByName(app)
     if log_absent:
-        dels = absent_tickets(history).select(
+        stored = history.stored.tickets if history.stored is not None else None
+        dels = absent_tickets(history, stored=stored).select(
             "batch_id", "ticket", F.lit(None).cast("bigint").alias("line_seq"),
             F.lit("DELETE").alias("change_type"), F.lit(None).cast("string").alias("old_hash"),
             F.lit(None).cast("string").alias("new_hash"),
