@@ -33,3 +33,18 @@ def test_arrival_stream_reads_two_columns(spark, tmp_path):
     plan = query._jsq.explainInternal(False)
     schemas = [line for line in plan.split("ReadSchema: ")[1:] if "landed_at" in line.split("\n")[0]]
     assert schemas and all("order_number" not in s.split("\n")[0] for s in schemas)
+
+
+def test_lines_of_tickets_sent_once_are_not_moved(spark):
+    """Change capture compares only tickets that came again; all other lines are inserts where they stand."""
+    from tillstar.operators import cdc
+    rows = spark.createDataFrame(
+        [(1, 1, "a", False), (1, 2, "a", True), (2, 2, "b", True)],
+        "batch_id long, ticket long, row_hash string, sent_again boolean").selectExpr(
+        "*", "1L AS line_seq", "1 AS dup", "1L AS store_id", "'s' AS sku", "'c' AS customer_code",
+        "CAST(1 AS DECIMAL(12,2)) AS net_amount",
+        *(f"CAST(NULL AS DATE) AS {c}" for c in ["store_valid_from", "product_valid_from", "customer_valid_from"]))
+    found = cdc.classify(rows)
+    assert {(r["ticket"], r["batch_id"], r["action"]) for r in found.collect()} == {
+        (1, 1, "insert"), (2, 1, "insert"), (2, 2, "update")}
+    assert "Exchange" not in _plan(found)

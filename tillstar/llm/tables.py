@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.session import checkpoint_dir
+from tillstar.session import stored
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -34,17 +33,6 @@ def keep_rows(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(wanted, docs["doc_id"] == wanted["_wanted"], "left_semi")
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared checkpoint folder as Parquet and read back.
-
-    Like a checkpoint this cuts lineage, but it takes less room and later reads only fetch
-    the columns they need.
-    """
-    path = f"{checkpoint_dir(df.sparkSession)}/{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def sum_tables(parts: DataFrame) -> DataFrame:
     """Add up arrays of counts that tasks made for their own rows.
 
