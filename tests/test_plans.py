@@ -48,3 +48,12 @@ def test_lines_of_tickets_sent_once_are_not_moved(spark):
     assert {(r["ticket"], r["batch_id"], r["action"]) for r in found.collect()} == {
         (1, 1, "insert"), (2, 1, "insert"), (2, 2, "update")}
     assert "Exchange" not in _plan(found)
+
+
+def test_board_stream_takes_no_detour_by_text(spark, tmp_path):
+    from tillstar.streaming.board import FEEDS, StoreBoard
+    for feed in FEEDS:
+        (tmp_path / f"feed_{feed}.parquet").mkdir()
+    arrivals = StoreBoard(spark, str(tmp_path), f"{tmp_path}/board").arrivals()
+    assert arrivals.select("order_details.quantity", "orders.landed_at").columns == ["quantity", "landed_at"]
+    assert "to_json" not in arrivals._jdf.queryExecution().analyzed().toString()
