@@ -43,3 +43,17 @@ def test_files_land_by_column_name(spark, tmp_path):
     assert sorted((r["batch_id"], r["store_id"]) for r in rows) == [(1, 7), (2, 8), (2, 8)]
     for row in rows:
         assert {c: row[c] for c in names[1:]} == {c: expected[c] for c in names[1:]}
+
+
+def test_a_feed_may_come_in_several_files(spark, tmp_path):
+    # Made-up deliveries; in the second one file lacks a column.
+    names, folder = feed_columns("categories"), tmp_path / "landing" / "lote-12"
+    _write(folder / "categories.csv" / "part-1.csv", names, [["1", "Pan", ""]])
+    _write(folder / "categories.csv" / "part-2.csv", names[::-1], [["x", "Té\n7/8", "2"]])
+    _write(folder / "categories.csv" / "_SUCCESS", [], [])
+    _write(tmp_path / "landing" / "lote-13" / "categories.csv" / "1.csv", names, [["3", "Sal", ""]])
+    _write(tmp_path / "landing" / "lote-13" / "categories.csv" / "2.csv", names[1:], [["Sal", ""]])
+    report = CsvLanding(spark, str(tmp_path / "landing"), str(tmp_path / "staging")).stage().where("status <> 'skipped'")
+    assert {tuple(r) for r in report.collect()} == {(12, "categories", "loaded", 2), (13, "categories", "failed", 0)}
+    found = read_feed(spark, str(tmp_path / "staging"), "categories").select("batch_id", "category_id", "category_name")
+    assert {tuple(r) for r in found.collect()} == {(12, 1, "Pan"), (12, 2, "Té\n7/8")}

@@ -1,8 +1,8 @@
 """Deliveries as folders of CSV files, landed as staging tables that a load can read.
 
 A landing area holds one folder for each delivery, whose name ends in the delivery's
-number, with a file ``<feed>.csv`` for each feed that it brings. Files are UTF-8 with a
-header row. Their columns are found by name, so they may come in any order and among
+number, with a file ``<feed>.csv`` for each feed that it brings, or a folder of that name with
+the feed's rows in several files. Files are UTF-8 with a header row each. Their columns are found by name, so they may come in any order and among
 others. A field in double quotes may hold commas, line breaks and doubled quotes. Only in a
 file whose rows end in CR LF are such pairs within quotes read as LF.
 """
@@ -45,7 +45,8 @@ class CsvLanding:
         files are not affected. Files of other names are ignored.
 
         All files with the same columns are read by one job. A file is read by one task, as
-        line breaks within quotes leave no safe place to divide it.
+        line breaks within quotes leave no safe place to divide it; a feed too large for one
+        task is to be delivered as a folder of files.
         """
         deliveries = self._deliveries()
         outcome = {(batch, feed): (SKIPPED, 0) for batch in deliveries for feed in FEED_NAMES}
@@ -55,9 +56,10 @@ class CsvLanding:
                 path = f"{folder}/{feed}.csv"
                 if not self._fs(path).exists(self._path(path)):
                     continue
-                header = self._header(path)
-                if set(feed_columns(feed)) <= set(header):
-                    by_header[header].append(path)
+                headers = {file: self._header(file) for file in self._files(path)}
+                if headers and all(set(feed_columns(feed)) <= set(header) for header in headers.values()):
+                    for file, header in headers.items():
+                        by_header[header].append(file)
                 else:
                     outcome[batch, feed] = FAILED, 0
             if by_header:
@@ -95,7 +97,7 @@ class CsvLanding:
         landed = F.coalesce(value.get("landed_at", F.lit(None)).try_cast("timestamp_ntz"), F.col("_modified").cast("timestamp_ntz"))
         return rows.select(*(value[c].alias(c) for c in feed_columns(feed)), landed.alias("landed_at"),
                            F.col(DAMAGED).isNotNull().alias("damaged"),
-                           F.regexp_extract("_file", r"(\d+)/[^/]*$", 1).cast("long").alias("batch_id"))
+                           F.regexp_extract("_file", rf"(\d+)/{feed}\.csv(/[^/]*)?$", 1).cast("long").alias("batch_id"))
 
     # ---- files ------------------------------------------------------------------------
 
@@ -114,6 +116,13 @@ class CsvLanding:
                 found[int(number[1])] = f"{self.root}/{name}"
         return dict(sorted(found.items()))
 
+    def _files(self, path: str) -> list[str]:
+        """The file itself, or the files of a folder that tools don't keep for themselves."""
+        if not self._fs(path).getFileStatus(self._path(path)).isDirectory():
+            return [path]
+        names = (status.getPath().getName() for status in self._fs(path).listStatus(self._path(path)))
+        return [f"{path}/{name}" for name in sorted(names) if name[0] not in "._"]
+
     def _header(self, path: str) -> tuple[bool | str, ...]:
         """Whether a file's first line ends in CR, and its column names; nothing if it can't be read."""
         try:
