@@ -57,3 +57,17 @@ def test_board_stream_takes_no_detour_by_text(spark, tmp_path):
     arrivals = StoreBoard(spark, str(tmp_path), f"{tmp_path}/board").arrivals()
     assert arrivals.select("order_details.quantity", "orders.landed_at").columns == ["quantity", "landed_at"]
     assert "to_json" not in arrivals._jdf.queryExecution().analyzed().toString()
+
+
+def test_fact_lines_are_dealt_out_without_their_hashes(spark):
+    from tillstar.functions.hashing import row_hash
+    from tillstar.sources.warehouse import STORE_SCHEMAS, ParquetWarehouse
+    made_up = spark.createDataFrame([("1.00", "2.50")], "quantity string, unit_price string")
+    lines = made_up.selectExpr(*[
+        f"CAST({f.name if f.name in made_up.columns else 'NULL'} AS {f.dataType.simpleString()}) AS {f.name}"
+        for f in STORE_SCHEMAS["fact_sales"].fields if f.name != "row_hash"]).withColumn("row_hash", row_hash())
+    dealt_out = ParquetWarehouse.dealt_out("fact_sales", lines)
+    assert dealt_out.schema.names == STORE_SCHEMAS["fact_sales"].names
+    assert dealt_out.first()["row_hash"] == lines.first()["row_hash"]
+    above, below = dealt_out._jdf.queryExecution().optimizedPlan().toString().split("RebalancePartitions")
+    assert "row_hash" in above and "row_hash" not in below and "md5" not in below
