@@ -97,6 +97,16 @@ def test_similar_documents_equal_brute_force(docs, no_docs):
     assert ngram_join.similar_documents(no_docs).count() == 0
 
 
+def test_large_groups_of_near_copies_take_few_comparisons_each(spark, monkeypatch):
+    compared, linked = [], ngram_join._linked
+    monkeypatch.setattr(ngram_join, "_linked", lambda pairs, *rest: compared.append(pairs.count()) or linked(pairs, *rest))
+    # Made up for the test: 80 copies of one text, each with a word of its own.
+    texts = [" ".join(f"w{j}" if j != 3 * i else f"own{i}" for j in range(240)) for i in range(80)]
+    got = ngram_join.similar_documents(spark.createDataFrame(list(enumerate(texts)), SCHEMA)).collect()
+    assert {r["component_id"] for r in got} == {0}
+    assert 79 <= sum(compared) <= 4 * len(texts)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 200).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     found = connected_components(links.union(spark.createDataFrame([(500, 400)], "a long, b long")))

@@ -17,6 +17,7 @@ from tillstar.llm.words import shingle_sets
 SHINGLE_WORDS = 5
 PERCENT = 80  # two documents link from this Jaccard similarity on
 NEIGHBOURS = 3  # in each column, that a set is compared with before the others
+CLOSEST = 3  # of all its neighbours, that a set is compared with first
 CELLS_AT_ONCE = 1 << 20  # n-grams that a task holds before it writes them out
 ROWS_AT_ONCE = 256
 BLOCK_GRAMS = 4096  # that overlaps are added up over at once
@@ -154,7 +155,7 @@ def _rows(shared: DataFrame, percent: int) -> DataFrame:
 def _neighbours(cells: DataFrame, percent: int) -> DataFrame:
     """Pairs (``a``, ``b``) of sets that are close in a column, for the columns of each set.
 
-    Within a column the sets are in an order drawn by its n-gram, so a set has different
+    ``closest`` marks the few pairs of each set that are close in the most columns. Within a column the sets are in an order drawn by its n-gram, so a set has different
     neighbours in each of its columns. Each is also paired with the sets that have the
     fewest rarer n-grams: in a group of near copies, those are the least altered ones.
     """
@@ -163,11 +164,22 @@ def _neighbours(cells: DataFrame, percent: int) -> DataFrame:
     cell = F.struct("set_id", "n", "place")
     before = F.array(*(F.lag(cell, i).over(drawn) for i in range(1, NEIGHBOURS + 1)),
                      *(F.nth_value(cell, i).over(by_place) for i in range(1, NEIGHBOURS + 1)))
-    return (cells.withColumn("before", before).withColumn("before", F.explode("before"))
-            .where(_can_link(F.col("n"), F.col("place"), F.col("before.n"), F.col("before.place"), percent))
-            .where("set_id <> before.set_id")
-            .select(F.least("set_id", "before.set_id").alias("a"), F.greatest("set_id", "before.set_id").alias("b"))
-            .distinct())
+    met = (cells.withColumn("before", before).withColumn("before", F.explode("before"))
+           .where(_can_link(F.col("n"), F.col("place"), F.col("before.n"), F.col("before.place"), percent))
+           .where("set_id <> before.set_id")
+           .groupBy("set_id", F.col("before.set_id").alias("other")).agg(F.count("*").alias("columns")))
+    # A set has at most so many neighbours as its columns give.
+    of_set = Window.partitionBy("set_id").orderBy(F.desc("columns"), "other")
+    return (met.withColumn("closest", F.row_number().over(of_set) <= CLOSEST)
+            .groupBy(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b"))
+            .agg(F.max("closest").alias("closest")))
+
+
+def _apart(pairs: DataFrame, joined: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) whose sets are in different components."""
+    for x in "ab":
+        pairs = pairs.join(joined.select(F.col("node").alias(x), F.col("component").alias(f"of_{x}")), x, "left")
+    return pairs.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
 
 
 def _can_link(n: Column, place: Column, other_n: Column, other_place: Column, percent: int) -> Column:
@@ -218,9 +230,9 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
 
     Documents with equal sets count as one. The others are rows of a sparse document by
     n-gram matrix, which is counted in blocks of columns. Overlaps are cells of its product
-    with itself, and only those are worked out that may reach the similarity. First each is compared with a few neighbours in every column
-    that it has, which joins almost all of a group of near copies without looking at all
-    its pairs. Then every pair that shares a column but no component yet, and whose sizes
+    with itself, and only those are worked out that may reach the similarity. First each is compared with the few sets that it is close to
+    in the most columns, which joins almost all of a group of near copies, however large, by a few
+    pairs for each of them. Its neighbours in single columns follow where they aren't joined yet. Then every pair that shares a column but no component yet, and whose sizes
     allow a link, is compared too, so no link between components is missed. N-grams and
     sets are known by 64-bit hashes.
     """
@@ -233,7 +245,8 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
         "gram", "set_id", "n", (F.col("before") + F.col("at")).alias("place"))
 
     pairs = stored(_neighbours(cells, percent))
-    links = _linked(pairs, rows, percent)
+    links = _linked(pairs.where("closest"), rows, percent)
+    links = links.union(_linked(_apart(pairs.where("NOT closest"), connected_components(links)), rows, percent))
     joined = connected_components(links)
 
     # Columns in which several components still meet.
