@@ -71,3 +71,15 @@ def test_fact_lines_are_dealt_out_without_their_hashes(spark):
     assert dealt_out.first()["row_hash"] == lines.first()["row_hash"]
     above, below = dealt_out._jdf.queryExecution().optimizedPlan().toString().split("RebalancePartitions")
     assert "row_hash" in above and "row_hash" not in below and "md5" not in below
+
+
+def test_fact_lines_are_counted_before_their_members_are_looked_up(spark):
+    from tillstar.operators.constraints import FOREIGN_KEYS, fact_foreign_keys
+    # Made up for the test: members 1 and 2 exist, 3 and null don't; member 2 has two rows.
+    fact = spark.createDataFrame([(1,), (2,), (2,), (3,), (3,), (None,)], "k int").selectExpr(
+        *(f"k AS {key}" for key, _ in FOREIGN_KEYS.values()))
+    dims = {dim: spark.createDataFrame([(1,), (2,), (2,)], f"{key} int") for key, dim in FOREIGN_KEYS.values()}
+    found = fact_foreign_keys(fact, dims)
+    assert {(r["rule"], r["violations"]) for r in found.collect()} == {(rule, 3) for rule in FOREIGN_KEYS}
+    joins = found._jdf.queryExecution().optimizedPlan().toString().split("Join ")[1:]
+    assert len(joins) == 4 and all("Aggregate" in j.split("LogicalRDD")[0] for j in joins)
