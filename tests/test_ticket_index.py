@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillstar import jobs
-from tillstar.plans.history import fact_changelog
+from tillstar.plans.history import WarehouseHistory, fact_changelog
 from tillstar.plans.loader import WarehouseLoader
 
 from .conftest import data_dir
@@ -55,3 +55,11 @@ def test_stored_log_equals_the_history(spark, loader):
     log, expected = loader.store.read("fact_changelog").select(columns), expected.select(columns)
     assert log.exceptAll(expected).isEmpty() and expected.exceptAll(log).isEmpty()
     assert log.where(F.col("change_type") == "DELETE").count() > 0
+
+
+def test_a_run_counts_its_changes_once(loader, monkeypatch):
+    """Its report, the number of stored tickets and the run log share the counts."""
+    calls, counts = [], WarehouseHistory.cdc_counts
+    monkeypatch.setattr(WarehouseHistory, "cdc_counts", lambda self: calls.append(1) or counts(self))
+    loader._compute([22])
+    assert len(calls) == 1
