@@ -50,6 +50,22 @@ def test_lines_of_tickets_sent_once_are_not_moved(spark):
     assert "Exchange" not in _plan(found)
 
 
+def test_a_line_sent_again_is_looked_for_once(spark):
+    from tillstar.operators import cdc
+    # Made up for the test: the second delivery repeats a line, corrects one and adds one.
+    rows = spark.createDataFrame(
+        [(1, 1, "a"), (1, 2, "b"), (2, 1, "a"), (2, 2, "x"), (2, 3, "c")],
+        "batch_id long, line_seq long, row_hash string").selectExpr(
+        "*", "1L AS ticket", "1L AS first_batch", "1 AS dup", "1L AS store_id", "'s' AS sku", "'c' AS customer_code",
+        "CAST(1 AS DECIMAL(12,2)) AS net_amount",
+        *(f"CAST(NULL AS DATE) AS {c}" for c in ["store_valid_from", "product_valid_from", "customer_valid_from"]))
+    found = cdc.classify_resent(rows)
+    assert [(r["line_seq"], r["action"], r["target_batch"], r["old_hash"]) for r in found.where(
+        "batch_id = 2").orderBy("line_seq").collect()] == [
+        (1, "unchanged", 1, None), (2, "update", 1, "b"), (3, "append", 2, None)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("filter(") == 1
+
+
 def test_board_stream_takes_no_detour_by_text(spark, tmp_path):
     from tillstar.streaming.board import FEEDS, StoreBoard
     for feed in FEEDS:
